@@ -27,18 +27,18 @@ def to_amount(text: str | Column) -> Column:
     """``decimal(38,6)`` of a number written as text, rounded half up to six
     places; null for non-numbers (``N/A``, empty, null) and out-of-range values."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(_DECIMAL_REGEX), F.try_cast(t, AMOUNT_TYPE))
+    return F.when(t.rlike(_DECIMAL_REGEX), t.try_cast(AMOUNT_TYPE))
 
 
 def to_int(text: str | Column) -> Column:
     """Integer of text that is an optional sign and decimal digits within int range."""
     t = _col(text)
-    return F.when(t.rlike(_INTEGER_REGEX), F.try_cast(t, "int"))
+    return F.when(t.rlike(_INTEGER_REGEX), t.try_cast("int"))
 
 
 def to_long(text: str | Column) -> Column:
     t = _col(text)
-    return F.when(t.rlike(_INTEGER_REGEX), F.try_cast(t, "bigint"))
+    return F.when(t.rlike(_INTEGER_REGEX), t.try_cast("bigint"))
 
 
 def report_year(text: str | Column) -> Column:
@@ -50,4 +50,4 @@ def report_year(text: str | Column) -> Column:
 def report_date(text: str | Column) -> Column:
     """A date written exactly ``yyyy-MM-dd`` that exists in the calendar, else null."""
     t = _col(text)
-    return F.when(t.rlike(_ISO_DATE_REGEX), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE_REGEX), F.try_to_date(t, "yyyy-MM-dd"))

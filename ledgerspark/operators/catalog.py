@@ -81,7 +81,7 @@ def select_periods(catalog: DataFrame, descending: bool = True, skip: int = 1, t
     periods = catalog.select("year", "quarter").distinct()
     order = [F.col("year").desc(), F.col("quarter").desc()] if descending else [F.col("year"), F.col("quarter")]
     chosen = periods.orderBy(*order).offset(skip).limit(take)
-    return catalog.join(F.broadcast(chosen), ["year", "quarter"], "left_semi")
+    return catalog.join(F.broadcast(chosen), ["year", "quarter"], "left_semi").select(*catalog.columns)
 
 
 def union_catalogs(stored: DataFrame, built: DataFrame) -> DataFrame:
@@ -201,3 +201,24 @@ def sample_filings(catalog: DataFrame, fraction: float = 0.01, seed: int = 42) -
     """
     u = (F.xxhash64(F.col("location"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
     return catalog.where(u < F.lit(fraction))
+
+
+def multi_filing_periods(rows: DataFrame) -> DataFrame:
+    """Tickers with two or more files in one period, with their locations and
+    how many of them are byte-identical copies of another file in the group.
+
+    ``rows`` carries ``location, ticker, year, quarter, digest`` where
+    ``digest`` is a SHA-256 of the file content; files are compared by digest
+    so content is never shuffled.  Files are first grouped by digest, so the
+    final group holds one entry per distinct content.
+    """
+    named = rows.where(F.col("ticker").isNotNull())
+    per_digest = named.groupBy("ticker", "year", "quarter", "digest").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list("location").alias("locs")
+    )
+    per_group = per_digest.groupBy("ticker", "year", "quarter").agg(
+        F.sum("n").cast("bigint").alias("files"),
+        F.sort_array(F.flatten(F.collect_list("locs"))).alias("locations"),
+        F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint").alias("identical_copies"),
+    )
+    return per_group.where(F.col("files") >= 2)
