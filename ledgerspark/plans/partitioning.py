@@ -31,6 +31,8 @@ def spread_rows(df: DataFrame, key: str) -> DataFrame:
     file content is added at scale.  Hashing on ``key`` (unique per row) keeps
     the spread deterministic, so a retried task sees the same rows.
     """
+    if df.isStreaming:
+        return df
     cores = cluster_cores(df.sparkSession)
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -316,3 +316,65 @@ FROM h"""
 
 def value_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.value_anomaly_scores(_numeric(spark, tables_dir, ("year", "quarter")))
+
+
+# --- validation and models ----------------------------------------------------
+
+def validate_filings(spark: SparkSession, tables_dir: str, clean: str | None = None,
+                     quarantine: str | None = None) -> DataFrame:
+    """Check every file, write the clean and quarantine tables, and return both read back."""
+    from ..operators.validation import validate_files, write_validation
+
+    clean = clean or scratch_path(spark, "clean-filings")
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    write_validation(validate_files(archive_entries(spark, tables_dir)), clean, quarantine)
+    return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
+
+
+VALIDATE_FILINGS_SQL = r"""WITH f AS (
+  SELECT path AS location, content, length, split_part(path, '/', 2) AS name,
+         CASE WHEN regexp_matches(split_part(path, '/', 1), '^[0-9]{4}[\s\S]QTR[1-4]$')
+              THEN CAST(left(path, 4) AS INTEGER) END AS year,
+         CASE WHEN regexp_matches(split_part(path, '/', 1), '^[0-9]{4}[\s\S]QTR[1-4]$')
+              THEN CAST(substr(split_part(path, '/', 1), 9, 1) AS INTEGER) END AS quarter
+  FROM archive_entries WHERE NOT is_dir AND len(string_split(path, '/')) = 2
+),
+g AS (
+  SELECT *, CASE WHEN coalesce(json_valid(content), false) THEN json_type(content) = 'OBJECT' ELSE false END AS readable
+  FROM f
+),
+r AS (
+  SELECT location, year, quarter, readable, content,
+         CASE WHEN year IS NULL THEN 'bad_folder'
+              WHEN regexp_matches(name, '^[._]') THEN 'hidden'
+              WHEN length = 0 THEN 'empty'
+              WHEN NOT readable THEN 'not_json'
+              WHEN json_type(content, '$.symbol') IS DISTINCT FROM 'VARCHAR' THEN 'no_symbol'
+              WHEN json_type(content, '$.data') = 'OBJECT' AND (
+                   json_type(content, '$.data.bs') NOT IN ('ARRAY', 'NULL')
+                OR json_type(content, '$.data.cf') NOT IN ('ARRAY', 'NULL')
+                OR json_type(content, '$.data.ic') NOT IN ('ARRAY', 'NULL')) THEN 'bad_statement'
+              ELSE 'ok' END AS reason
+  FROM g
+)
+SELECT location, year, quarter, reason,
+       CASE WHEN reason IN ('ok', 'no_symbol', 'bad_statement') THEN
+         """ + _YEAR.format(c=_header_raw("year")) + r""" IS NULL END AS bad_year,
+       CASE WHEN reason IN ('ok', 'no_symbol', 'bad_statement') THEN
+         (""" + _DATE.format(c=_header_raw("startDate")) + " IS NULL OR " + _DATE.format(c=_header_raw("endDate")) + r""" IS NULL) END AS bad_dates
+FROM r"""
+
+
+def statement_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on line items of folders up to 2021, store the model, predict 2022 on."""
+    from ..operators.learning import statement_classifier as classify
+
+    model_path = model_path or scratch_path(spark, "statement-model")
+    items = ST.flatten_statements(archive_entries(spark, tables_dir), extra=("year",))
+    return classify(items, 2021, model_path)
+
+
+def company_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    from ..operators.learning import company_profile_clusters as clusters
+
+    return clusters(_numeric(spark, tables_dir), k)

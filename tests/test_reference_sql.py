@@ -8,6 +8,7 @@ import pytest
 
 from ledgerspark.plans import catalog_jobs as CJ
 from ledgerspark.plans import statement_jobs as SJ
+from ledgerspark.plans import storage_jobs as STJ
 
 from .compare import assert_same_bag
 from .conftest import tables
@@ -76,3 +77,19 @@ def test_job_matches_reference_sql(spark, scale, name, job, sql):
 @pytest.mark.parametrize("name,job,sql,key", ORDERED, ids=[c[0] for c in ORDERED])
 def test_ordered_job_matches_reference_sql(spark, scale, name, job, sql, key):
     assert_same_bag(job(spark, tables(scale)), tables(scale), sql, ordered=True, order_key=key)
+
+
+MORE = [
+    ("validate_filings", SJ.validate_filings, SJ.VALIDATE_FILINGS_SQL),
+    ("catalog_to_csv", STJ.catalog_to_csv, STJ.CATALOG_TO_CSV_SQL),
+    ("jdbc_replace", STJ.jdbc_replace, STJ.JDBC_REPLACE_SQL),
+    ("export_catalog", STJ.export_catalog, STJ.EXPORT_CATALOG_SQL),
+    ("reconcile_export", STJ.reconcile_export, STJ.RECONCILE_EXPORT_SQL),
+    ("dedupe_summary_archive", STJ.dedupe_summary_archive_rows, STJ.DEDUPE_SUMMARY_ARCHIVE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_storage_job_matches_reference_sql(spark, scale, name, job, sql):
+    assert_same_bag(job(spark, tables(scale)), tables(scale), sql)
