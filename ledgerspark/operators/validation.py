@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import filing_json as J
 from ..functions import paths as P
 from ..functions.values import report_date, report_year
-from ..plans.partitioning import spread_rows
+from ..plans.partitioning import checkpoint_root, spread_rows
 
 REASONS = ("bad_folder", "hidden", "empty", "not_json", "no_symbol", "bad_statement", "ok")
 
@@ -74,6 +74,12 @@ def validate_files(entries: DataFrame) -> DataFrame:
 
 
 def write_validation(report: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write passing files to the clean table and the rest to quarantine."""
+    """Write passing files to the clean table and the rest to quarantine.
+
+    The report (one narrow row per file) is checkpointed first so both
+    tables come from one pass over the file contents.
+    """
+    checkpoint_root(report.sparkSession)
+    report = report.checkpoint(eager=True)
     report.where(F.col("reason") == "ok").write.mode("overwrite").parquet(clean_path)
     report.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)

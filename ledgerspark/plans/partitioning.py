@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def cluster_cores(spark: SparkSession) -> int:
@@ -36,7 +37,12 @@ def spread_rows(df: DataFrame, key: str) -> DataFrame:
     cores = cluster_cores(df.sparkSession)
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores * 2, key)
+    spread = df.repartition(cores * 2, key)
+    # Catalyst pushes deterministic filters through a repartition; a filter on
+    # parsed content would then run before the spread, in the few scan tasks.
+    # Predicates are not pushed through an observation, which also counts the
+    # rows spread.
+    return spread.observe(f"spread_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

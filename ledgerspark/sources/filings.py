@@ -33,8 +33,18 @@ def parsed_filings(entries: DataFrame, header_only: bool = False) -> DataFrame:
 
 
 def readable_filings(entries: DataFrame, header_only: bool = False) -> DataFrame:
-    """Only the readable filings of ``parsed_filings``."""
-    return parsed_filings(entries, header_only).where("readable")
+    """Only the readable filings, with ``doc``; same columns as ``parsed_filings``.
+
+    Filtering first means the readability test runs once per file and the
+    parse only for readable files.
+    """
+    files = spread_rows(filing_files(entries, with_content=True), "location")
+    schema = J.HEADER_READ_SCHEMA if header_only else J.FILING_READ_SCHEMA
+    return files.where(J.is_single_json_object("content")).select(
+        "location", "year", "quarter", "length", "modified", "content",
+        F.lit(True).alias("readable"),
+        J.parse_filing("content", schema).alias("doc"),
+    )
 
 
 def extract_tickers(entries: DataFrame) -> DataFrame:
