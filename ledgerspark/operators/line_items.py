@@ -167,8 +167,8 @@ def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
         F.sum("s").over(before).alias("hist_s"),
         F.sum("ss").over(before).alias("hist_ss"),
     )
-    mean = F.col("hist_s") / F.col("hist_n")
-    var = (F.col("hist_ss") - F.col("hist_n") * mean * mean) / (F.col("hist_n") - 1)
+    mean = F.try_divide(F.col("hist_s"), F.col("hist_n").cast("double"))
+    var = F.try_divide(F.col("hist_ss") - F.col("hist_n") * mean * mean, (F.col("hist_n") - 1).cast("double"))
     stats = history.select(
         "symbol", "concept", "year", "quarter", "hist_n",
         mean.alias("hist_mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("hist_std"),
@@ -176,7 +176,7 @@ def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
     scored = rows.join(stats, ["symbol", "concept", "year", "quarter"])
     z = F.when(
         (F.col("hist_n") >= min_history) & (F.col("hist_std") > 0),
-        (x - F.col("hist_mean")) / F.col("hist_std"),
+        F.try_divide(x - F.col("hist_mean"), F.col("hist_std")),
     )
     return scored.select(
         "symbol", "concept", "year", "quarter", "location", "statement", "amount",
