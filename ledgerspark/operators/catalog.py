@@ -11,17 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.archive import filing_files
 from ..sources.filings import extract_tickers_with_period
-from .ordinals import ordinals_within_groups
+from .ordinals import WINDOW_GROUP_LIMIT, ordinals
 
 CATALOG_COLUMNS = ["json_id", "ticker", "year", "quarter", "location"]
 STORED_PREFIX = "../archive/"
 
 
-def catalog_frame(entries: DataFrame) -> DataFrame:
-    """Catalog every filing file of an archive listing."""
+def catalog_rows(entries: DataFrame) -> DataFrame:
+    """Catalog rows without ordinals: ``ticker, year, quarter, location``.
+
+    Jobs that never look at ``json_id`` start here and skip ranking.
+    """
+    return extract_tickers_with_period(entries).select("ticker", "year", "quarter", "location")
+
+
+def catalog_frame(entries: DataFrame, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """Catalog every filing file of an archive listing.
+
+    Period sizes are counted on the file manifest, which reads paths only.
+    """
     rows = extract_tickers_with_period(entries)
-    numbered = ordinals_within_groups(rows, ["year", "quarter"], "location", "json_id", stage_input=True)
+    manifest = filing_files(entries).select("year", "quarter")
+    numbered = ordinals(rows, ["year", "quarter"], "location", "json_id", sizes=manifest,
+                        window_limit=window_limit, stage_input=True)
     return numbered.select(*CATALOG_COLUMNS)
 
 
@@ -62,7 +76,7 @@ def number_filings(stored: DataFrame) -> DataFrame:
     keeps the smallest non-null one.
     """
     distinct = stored.groupBy("location", "year", "quarter").agg(F.min("ticker").alias("ticker"))
-    numbered = ordinals_within_groups(distinct, ["year", "quarter"], "location", "json_id")
+    numbered = ordinals(distinct, ["year", "quarter"], "location", "json_id", sizes=stored)
     return numbered.select(*CATALOG_COLUMNS)
 
 

@@ -28,6 +28,11 @@ def catalog_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.catalog_frame(archive_entries(spark, tables_dir))
 
 
+def catalog_rows_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows without ordinals, for jobs that do not use ``json_id``."""
+    return C.catalog_rows(archive_entries(spark, tables_dir))
+
+
 def snapshot_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_snapshot")
 
@@ -226,7 +231,7 @@ FROM d"""
 # --- catalog analytics ------------------------------------------------------
 
 def filings_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.filings_per_period(catalog_of(spark, tables_dir))
+    return C.filings_per_period(catalog_rows_of(spark, tables_dir))
 
 
 FILINGS_PER_PERIOD_SQL = "WITH " + CATALOG_CTE + """,
@@ -239,7 +244,7 @@ FROM t GROUP BY year, quarter"""
 
 
 def approx_distinct_tickers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.approx_distinct_tickers_by_period(catalog_of(spark, tables_dir))
+    return C.approx_distinct_tickers_by_period(catalog_rows_of(spark, tables_dir))
 
 
 def latest_filing_per_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +261,7 @@ SELECT ticker, year, quarter, location, json_id, CAST(periods AS BIGINT) AS peri
 
 
 def ticker_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.ticker_coverage(catalog_of(spark, tables_dir))
+    return C.ticker_coverage(catalog_rows_of(spark, tables_dir))
 
 
 TICKER_COVERAGE_SQL = "WITH " + CATALOG_CTE + """,
@@ -270,7 +275,7 @@ FROM p GROUP BY ticker"""
 
 
 def missing_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.missing_quarters(catalog_of(spark, tables_dir))
+    return C.missing_quarters(catalog_rows_of(spark, tables_dir))
 
 
 MISSING_QUARTERS_SQL = "WITH " + CATALOG_CTE + """,
@@ -299,7 +304,7 @@ FROM d GROUP BY ticker, year, quarter HAVING count(*) >= 2"""
 
 
 def top_tickers_by_filings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return C.top_tickers_by_filings(catalog_of(spark, tables_dir), k)
+    return C.top_tickers_by_filings(catalog_rows_of(spark, tables_dir), k)
 
 
 TOP_TICKERS_BY_FILINGS_SQL = "WITH " + CATALOG_CTE + """,
@@ -309,7 +314,7 @@ FROM t ORDER BY files DESC, ticker LIMIT 10"""
 
 
 def symbol_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.symbol_case_conflicts(catalog_of(spark, tables_dir))
+    return C.symbol_case_conflicts(catalog_rows_of(spark, tables_dir))
 
 
 SYMBOL_CASE_CONFLICTS_SQL = "WITH " + CATALOG_CTE + r""",
@@ -323,7 +328,7 @@ def sample_filings(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 
 def filer_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return filer_identity_groups(catalog_of(spark, tables_dir))
+    return filer_identity_groups(catalog_rows_of(spark, tables_dir))
 
 
 def merge_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

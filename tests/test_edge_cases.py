@@ -317,3 +317,14 @@ def test_identity_groups_match_union_find(spark):
         for t in tickers:
             expected[t] = (tickers[0], len(tickers), len(filers))
     assert got == expected
+
+
+def test_window_and_split_ranking_agree(spark):
+    from ledgerspark.plans.tables import archive_entries
+
+    from .conftest import tables
+
+    entries = archive_entries(spark, tables("sf0.01"))
+    by_window = sorted((tuple(r) for r in C.catalog_frame(entries).collect()), key=str)
+    by_split = sorted((tuple(r) for r in C.catalog_frame(entries, window_limit=0).collect()), key=str)
+    assert by_window == by_split and len(by_window) > 0
