@@ -36,11 +36,11 @@ ITEM_FIELDS = ("concept", "label", "unit", "value")
 NUMBER_PREFIX = "num:"
 NESTED_PREFIX = "nest:"
 
-_SCALAR_KEYS = "|".join(HEADER_FIELDS + ITEM_FIELDS)
-# A JSON number, true or false following one of the keys we read.
-_SCALAR_VALUE_REGEX = r'"(' + _SCALAR_KEYS + r')"(\s*:\s*)(-?[0-9][0-9.eE+\-]*|true|false)'
-# An object or array following one of the keys we read.
-_NESTED_VALUE_REGEX = r'"(' + _SCALAR_KEYS + r')"(\s*:\s*)(?=[\[{])'
+# A JSON number, true or false after the key; an object or array after the key.
+# Each pattern starts with the quoted key, a literal the regex engine can skip
+# ahead to, which is far cheaper than trying an alternation at every quote.
+_SCALAR_VALUE_REGEX = r'"{key}"(\s*:\s*)(-?[0-9][0-9.eE+\-]*|true|false)'
+_NESTED_VALUE_REGEX = r'"{key}"(\s*:\s*)(?=[\[{{])'
 
 # Strict JSON reading: no single quotes, comments or other extensions.
 JSON_OPTIONS = {
@@ -96,20 +96,28 @@ def is_single_json_object(text: str | Column) -> Column:
     )
 
 
-def normalize_scalars(text: str | Column) -> Column:
-    """Quote numbers and booleans of read fields and tag nested values.
+def normalize_scalars(text: str | Column, keys: tuple[str, ...] = HEADER_FIELDS + ITEM_FIELDS) -> Column:
+    """Quote numbers and booleans of the given keys and tag nested values.
 
     ``"value": 1.0`` becomes ``"num:value": "1.0"`` and ``"label": {..}``
     becomes ``"nest:label": {..}``.  Inside JSON strings a quote is always
     escaped, so a key pattern cannot match string content.
     """
-    t = F.regexp_replace(_col(text), _SCALAR_VALUE_REGEX, '"' + NUMBER_PREFIX + '$1"$2"$3"')
-    return F.regexp_replace(t, _NESTED_VALUE_REGEX, '"' + NESTED_PREFIX + '$1"$2')
+    t = _col(text)
+    for key in keys:
+        t = F.regexp_replace(t, _SCALAR_VALUE_REGEX.format(key=key), f'"{NUMBER_PREFIX}{key}"$1"$2"')
+        t = F.regexp_replace(t, _NESTED_VALUE_REGEX.format(key=key), f'"{NESTED_PREFIX}{key}"$1')
+    return t
 
 
 def parse_filing(text: str | Column, schema: T.StructType = FILING_READ_SCHEMA) -> Column:
-    """Parse filing text with a declared schema after scalar normalisation."""
-    return F.from_json(normalize_scalars(text), schema, JSON_OPTIONS)
+    """Parse filing text with a declared schema after scalar normalisation.
+
+    Only keys the schema reads are normalised; a header-only schema leaves
+    the statements untouched.
+    """
+    keys = HEADER_FIELDS if "data" not in schema.fieldNames() else HEADER_FIELDS + ITEM_FIELDS
+    return F.from_json(normalize_scalars(text, keys), schema, JSON_OPTIONS)
 
 
 def scalar_text(parsed: Column, name: str) -> Column:
