@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 
 
 def concept_frequency(items: DataFrame) -> DataFrame:
-    """Filings, tickers and items per (statement, concept)."""
-    return items.where(F.col("concept").isNotNull()).groupBy("statement", "concept").agg(
-        F.countDistinct("location").alias("filings"),
+    """Filings, tickers and items per (statement, concept).
+
+    Items are first counted per filing; a filing has one symbol, so each
+    pre-aggregated row is one distinct filing and only the ticker count needs
+    a distinct aggregate (two distinct aggregates would make Spark expand
+    every row once per distinct column).
+    """
+    per_filing = items.where(F.col("concept").isNotNull()).groupBy("statement", "concept", "location", "symbol").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_filing.groupBy("statement", "concept").agg(
+        F.count(F.lit(1)).alias("filings"),
         F.countDistinct("symbol").alias("tickers"),
-        F.count(F.lit(1)).alias("items"),
+        F.sum("n").cast("bigint").alias("items"),
     )
 
 
@@ -62,14 +71,23 @@ def non_numeric_values(numeric: DataFrame) -> DataFrame:
 
 
 def filer_specific_concepts(items: DataFrame) -> DataFrame:
-    """Concepts reported under exactly one ticker: the filer's own extensions."""
-    agg = items.where(F.col("concept").isNotNull() & F.col("symbol").isNotNull()).groupBy("concept").agg(
-        F.countDistinct("symbol").alias("symbols"),
+    """Concepts reported under exactly one ticker: the filer's own extensions.
+
+    Reduced per (concept, ticker, filing) first; each reduction keeps at most
+    three statements per row, so no step holds more than a concept's tickers.
+    """
+    valid = items.where(F.col("concept").isNotNull() & F.col("symbol").isNotNull())
+    per_filing = valid.groupBy("concept", "symbol", "location").agg(F.collect_set("statement").alias("st"))
+    per_symbol = per_filing.groupBy("concept", "symbol").agg(
+        F.count(F.lit(1)).alias("filings"), F.array_distinct(F.flatten(F.collect_list("st"))).alias("st")
+    )
+    per_concept = per_symbol.groupBy("concept").agg(
+        F.count(F.lit(1)).alias("symbols"),
         F.min("symbol").alias("symbol"),
-        F.countDistinct("location").alias("filings"),
-        F.sort_array(F.collect_set("statement")).alias("statements"),
+        F.sum("filings").cast("bigint").alias("filings"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("st")))).alias("statements"),
     )
-    return agg.where(F.col("symbols") == 1).select("concept", "symbol", "filings", "statements")
+    return per_concept.where(F.col("symbols") == 1).select("concept", "symbol", "filings", "statements")
 
 
 def approx_concept_value_quantiles(numeric: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -124,11 +142,11 @@ def restated_values(numeric_with_header: DataFrame) -> DataFrame:
     )
     agg = rows.groupBy("symbol", "end_date", "statement", "concept").agg(
         F.countDistinct("location").alias("filings"),
-        F.countDistinct("amount").alias("amounts"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
-    return agg.where((F.col("filings") >= 2) & (F.col("amounts") >= 2)).drop("amounts")
+    # Two or more distinct amounts exactly when the least and greatest differ.
+    return agg.where((F.col("filings") >= 2) & (F.col("min_amount") < F.col("max_amount")))
 
 
 def period_mismatch(headers: DataFrame) -> DataFrame:
