@@ -77,6 +77,18 @@ FILING_READ_SCHEMA = T.StructType(
     ]
 )
 
+def filing_read_schema(statements: tuple[str, ...] = STATEMENTS) -> T.StructType:
+    """Read schema holding the header and only the chosen statements; the
+    parser skips the others without building them."""
+    return T.StructType(
+        _text_fields(HEADER_FIELDS)
+        + [
+            T.StructField("data", T.StructType([T.StructField(s, STATEMENT_READ_TYPE) for s in statements])),
+            T.StructField("_corrupt_record", T.StringType()),
+        ]
+    )
+
+
 # Schema of a parsed document with the header only; nested data is skipped.
 HEADER_READ_SCHEMA = T.StructType(_text_fields(HEADER_FIELDS) + [T.StructField("_corrupt_record", T.StringType())])
 

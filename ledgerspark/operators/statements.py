@@ -62,7 +62,7 @@ def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATE
     ``extra`` adds per-filing columns after the item columns: ``year`` and
     ``quarter`` of the folder, or the header's typed ``end_date``.
     """
-    docs = readable_filings(entries)
+    docs = readable_filings(entries, statements=statements)
     doc = F.col("doc")
     extras = {
         "year": F.col("year"),

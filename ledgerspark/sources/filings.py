@@ -32,14 +32,16 @@ def parsed_filings(entries: DataFrame, header_only: bool = False) -> DataFrame:
     )
 
 
-def readable_filings(entries: DataFrame, header_only: bool = False) -> DataFrame:
+def readable_filings(entries: DataFrame, header_only: bool = False,
+                     statements: tuple[str, ...] = J.STATEMENTS) -> DataFrame:
     """Only the readable filings, with ``doc``; same columns as ``parsed_filings``.
 
     Filtering first means the readability test runs once per file and the
-    parse only for readable files.
+    parse only for readable files.  ``statements`` limits which statements
+    are parsed.
     """
     files = spread_rows(filing_files(entries, with_content=True), "location")
-    schema = J.HEADER_READ_SCHEMA if header_only else J.FILING_READ_SCHEMA
+    schema = J.HEADER_READ_SCHEMA if header_only else J.filing_read_schema(statements)
     return files.where(J.is_single_json_object("content")).select(
         "location", "year", "quarter", "length", "modified", "content",
         F.lit(True).alias("readable"),
