@@ -18,7 +18,7 @@ from ..sources import catalog_store as S
 from ..sources.filings import extract_tickers, parsed_filings
 from ..functions import filing_json as J
 from .partitioning import scratch_path
-from .reference_sql import CATALOG_CTE, FILING_FILES_CTE, PARSED_CTE
+from .reference_sql import CATALOG_CTE, FILING_FILES_CTE
 from .tables import archive_entries, read_table
 
 DEFAULT_TICKER = "QVXA"
