@@ -156,3 +156,16 @@ def statement_items(parsed: Column, statement: str) -> Column:
             F.struct(*[scalar_text(e, n).alias(n) for n in ITEM_FIELDS]),
         ),
     )
+
+
+def raw_data(text: str | Column) -> Column:
+    """The document's ``data`` object as a map of key to raw JSON text; null
+    when ``data`` is absent, null or not an object.  Tells a missing statement
+    from a null one and an array from any other value."""
+    return F.from_json(_col(text), "data map<string,string>", JSON_OPTIONS).getField("data")
+
+
+def statement_not_array(data: Column, statement: str) -> Column:
+    """The statement is present, not null and not an array."""
+    v = data.getItem(statement)
+    return F.coalesce(data.isNotNull() & v.isNotNull() & (~v.startswith("[") | F.json_array_length(v).isNull()), F.lit(False))

@@ -171,9 +171,7 @@ def statement_presence(entries: DataFrame) -> DataFrame:
     """
     docs = readable_filings(entries)
     doc = F.col("doc")
-    raw = F.from_json(
-        "content", "data map<string,string>", J.JSON_OPTIONS
-    ).getField("data")
+    raw = J.raw_data("content")
 
     def state(s: str) -> Column:
         v = raw.getItem(s)

@@ -10,7 +10,7 @@ rejects stay inspectable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import filing_json as J
@@ -21,11 +21,6 @@ from ..plans.partitioning import checkpoint_root, spread_rows
 REASONS = ("bad_folder", "hidden", "empty", "not_json", "no_symbol", "bad_statement", "ok")
 
 
-def _not_array(raw_data: Column, statement: str) -> Column:
-    v = raw_data.getItem(statement)
-    return raw_data.isNotNull() & v.isNotNull() & (~v.startswith("[") | F.json_array_length(v).isNull())
-
-
 def validate_files(entries: DataFrame) -> DataFrame:
     """One row per file directly inside a root folder with its reason and flags."""
     files = entries.where(~F.col("is_dir") & (P.segment_count("path") == 2)).select(
@@ -42,12 +37,14 @@ def validate_files(entries: DataFrame) -> DataFrame:
     docs = files.select(
         "location", "year", "quarter", "name", "length", readable.alias("readable"),
         F.when(parsable, J.parse_filing("content", J.HEADER_READ_SCHEMA)).alias("doc"),
-        F.when(parsable, F.from_json("content", "data map<string,string>", J.JSON_OPTIONS).getField("data")).alias("raw_data"),
+        F.when(parsable, J.raw_data("content")).alias("raw_data"),
     )
     doc = F.col("doc")
     raw = F.col("raw_data")
     symbol = J.string_field(doc, "symbol")
-    bad_statement = _not_array(raw, "bs") | _not_array(raw, "cf") | _not_array(raw, "ic")
+    bad_statement = (
+        J.statement_not_array(raw, "bs") | J.statement_not_array(raw, "cf") | J.statement_not_array(raw, "ic")
+    )
     reason = (
         F.when(F.col("year").isNull(), "bad_folder")
         .when(P.is_hidden_name("name"), "hidden")

@@ -378,3 +378,34 @@ def company_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -
     from ..operators.learning import company_profile_clusters as clusters
 
     return clusters(_numeric(spark, tables_dir), k)
+
+
+def _present_not_array(s: str) -> str:
+    return f"coalesce(json_type(content, '$.data.{s}') NOT IN ('ARRAY', 'NULL'), false)"
+
+
+# Shape of every scanned filing file: header text, statement sizes and the
+# raw text of unreadable or malformed files.
+SCAN_FILINGS_SHAPE_SQL = "WITH " + PARSED_CTE + f"""
+SELECT location,
+       CASE WHEN readable THEN {_header_raw('symbol')} END AS symbol,
+       CASE WHEN readable THEN {_header_raw('year')} END AS year,
+       CASE WHEN readable THEN {_header_raw('startDate')} END AS startDate,
+       CASE WHEN readable THEN {_header_raw('endDate')} END AS endDate,
+       CASE WHEN readable AND json_type(content, '$.data.bs') = 'ARRAY' THEN json_array_length(content, '$.data.bs') END AS bs_items,
+       CASE WHEN readable AND json_type(content, '$.data.cf') = 'ARRAY' THEN json_array_length(content, '$.data.cf') END AS cf_items,
+       CASE WHEN readable AND json_type(content, '$.data.ic') = 'ARRAY' THEN json_array_length(content, '$.data.ic') END AS ic_items,
+       CASE WHEN NOT readable THEN content
+            WHEN json_type(content, '$.data') = 'OBJECT'
+             AND ({_present_not_array('bs')} OR {_present_not_array('cf')} OR {_present_not_array('ic')}) THEN content
+       END AS corrupt_record
+FROM parsed"""
+
+
+def scan_filings_shape(scanned: DataFrame) -> DataFrame:
+    """Header text, statement sizes and corrupt record of scanned filings."""
+    def items(s: str):
+        return F.when(F.col(s).isNotNull(), F.size(s)).cast("bigint").alias(f"{s}_items")
+
+    return scanned.select("location", "symbol", "year", "startDate", "endDate",
+                          items("bs"), items("cf"), items("ic"), "corrupt_record")

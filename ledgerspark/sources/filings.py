@@ -70,13 +70,18 @@ def scan_filings(entries: DataFrame) -> DataFrame:
 
     Readable files carry header text, the three statements (null when absent,
     null or not an array) and ``corrupt_record`` = content when a statement
-    had the wrong shape.  Unreadable files carry only ``corrupt_record``.
+    is present but not an array.  Unreadable files carry only
+    ``corrupt_record``.
     """
     docs = parsed_filings(entries)
     doc = F.col("doc")
+    data = F.when(F.col("readable"), J.raw_data("content"))
+    wrong_shape = F.lit(False)
+    for s in J.STATEMENTS:
+        wrong_shape = wrong_shape | J.statement_not_array(data, s)
     return docs.select(
         "location",
         *[J.scalar_text(doc, h).alias(h) for h in J.HEADER_FIELDS],
         *[J.statement_items(doc, s).cast(J.STATEMENT_TYPE).alias(s) for s in J.STATEMENTS],
-        F.when(~F.col("readable") | doc.getField("_corrupt_record").isNotNull(), F.col("content")).alias("corrupt_record"),
+        F.when(~F.col("readable") | wrong_shape, F.col("content")).alias("corrupt_record"),
     )

@@ -93,3 +93,23 @@ MORE = [
 @pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
 def test_storage_job_matches_reference_sql(spark, scale, name, job, sql):
     assert_same_bag(job(spark, tables(scale)), tables(scale), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_filings_shape_matches_reference_sql(spark, scale):
+    shape = SJ.scan_filings_shape(SJ.scan_filings_job(spark, tables(scale)))
+    assert_same_bag(shape, tables(scale), SJ.SCAN_FILINGS_SHAPE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scan_filings_items_agree_with_flattened_statements(spark, scale):
+    from pyspark.sql import functions as F
+
+    scanned = SJ.scan_filings_job(spark, tables(scale))
+    exploded = scanned.select("location", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("statement"), F.array_distinct(F.col(s)).alias("items")) for s in ("bs", "cf", "ic")
+    ]))).select("location", "statement", F.explode("items").alias("i")).select(
+        "location", "statement", F.coalesce("i.concept", F.lit(None)).alias("concept"), "i.label", "i.unit", "i.value"
+    )
+    flat = SJ.flatten_statements(spark, tables(scale)).select("location", "statement", "concept", "label", "unit", "value")
+    assert exploded.exceptAll(flat).count() == 0 and flat.exceptAll(exploded).count() == 0
