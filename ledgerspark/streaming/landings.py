@@ -80,13 +80,31 @@ def _epoch_writer(out_dir: str):
     return write
 
 
-def _updates(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool):
+def _start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a query whose keyed state is split into ``state_partitions``.
+
+    Spark fixes a stateful query's partition count when it first starts and
+    keeps it in the checkpoint, so the setting only needs to hold at start.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def _updates(df: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
+             state_partitions: int | None = None):
     writer = (
         df.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_epoch_writer(out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    query = _start_with_state_partitions(writer, df.sparkSession, state_partitions)
     if available_now:
         _run(query)
     return query
@@ -98,13 +116,13 @@ def utc_day(ts: str = "modified"):
 
 
 def stream_landings_by_day(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           available_now: bool = True):
+                           available_now: bool = True, state_partitions: int | None = None):
     """Running count and bytes of filing files per UTC landing day and folder period."""
     files = filing_files(archive_stream(spark, landing_dir))
     counts = files.groupBy(utc_day("modified").alias("day"), "year", "quarter").agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")
     )
-    return _updates(counts, out_dir, checkpoint_dir, available_now)
+    return _updates(counts, out_dir, checkpoint_dir, available_now, state_partitions)
 
 
 def read_landings_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -118,14 +136,14 @@ def read_landings_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_first_filing_per_period(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                   available_now: bool = True):
+                                   available_now: bool = True, state_partitions: int | None = None):
     """Per ticker and period, the filing that landed first (ties by location)."""
     parsed = parsed_filings(archive_stream(spark, landing_dir), header_only=True)
     rows = parsed.select(
         J.string_field(F.col("doc"), "symbol").alias("ticker"), "year", "quarter", "location", "modified"
     ).where(F.col("ticker").isNotNull())
     best = rows.groupBy("ticker", "year", "quarter").agg(F.min(F.struct("modified", "location")).alias("first"))
-    return _updates(best, out_dir, checkpoint_dir, available_now)
+    return _updates(best, out_dir, checkpoint_dir, available_now, state_partitions)
 
 
 def read_first_filing_per_period(spark: SparkSession, out_dir: str) -> DataFrame:
