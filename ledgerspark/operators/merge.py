@@ -38,7 +38,7 @@ def publish_version(catalog: DataFrame, root: str) -> int:
     cur = current_version(spark, root)
     nxt = 0 if cur is None else cur + 1
     catalog.select(*S.CATALOG_COLUMNS).write.mode("overwrite").parquet(version_path(root, nxt))
-    fs.write_text(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{nxt}", "")
+    fs.touch(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{nxt}")
     return nxt
 
 

@@ -59,10 +59,16 @@ def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
     return read_catalog(catalog.sparkSession, path)
 
 
-def write_period_catalogs(catalog: DataFrame, root: str) -> DataFrame:
+def write_period_catalogs(catalog: DataFrame, root: str,
+                          written: list[tuple[int, int]] | None = None) -> DataFrame:
     """Write one partition per period, replacing only the periods written, and
-    mark each written period complete.  Returns one summary row per stored
-    partition, read back from storage."""
+    mark the written periods complete.  Returns one summary row per stored
+    partition, read back from storage.
+
+    ``written`` names the periods ``catalog`` holds when the caller knows
+    them; otherwise every stored partition is taken as written, which holds
+    for a store written in one go.
+    """
     spark = catalog.sparkSession
     (
         catalog.select(*CATALOG_COLUMNS)
@@ -73,8 +79,10 @@ def write_period_catalogs(catalog: DataFrame, root: str) -> DataFrame:
     )
     stored = read_catalog(spark, periods_path(root))
     summary = period_summary(stored)
-    for row in summary.select("year", "quarter").collect():
-        fs.write_text(spark, f"{period_folder(root, row.year, row.quarter)}/{PERIOD_MARKER}", "")
+    if written is None:
+        written = [(r.year, r.quarter) for r in summary.select("year", "quarter").collect()]
+    for year, quarter in written:
+        fs.touch(spark, f"{period_folder(root, year, quarter)}/{PERIOD_MARKER}")
     return summary
 
 
@@ -127,13 +135,14 @@ def resume_catalog_build(catalog: DataFrame, root: str) -> DataFrame:
     spark = catalog.sparkSession
     if build_is_complete(spark, root):
         return read_catalog(spark, consolidated_path(root))
-    done = completed_periods(spark, root)
-    todo = catalog
-    if done:
-        done_df = spark.createDataFrame(done, "year int, quarter int")
-        todo = catalog.join(F.broadcast(done_df), ["year", "quarter"], "left_anti")
-    write_period_catalogs(todo, root)
-    current = catalog.select("year", "quarter").distinct()
-    stored = read_catalog(spark, periods_path(root)).join(F.broadcast(current), ["year", "quarter"], "left_semi")
+    # Periods are few (one per quarter), so their lists are small driver-side sets.
+    current = sorted((r.year, r.quarter) for r in catalog.select("year", "quarter").distinct().collect())
+    done = set(completed_periods(spark, root))
+    todo = [p for p in current if p not in done]
+    if todo:
+        todo_df = spark.createDataFrame(todo, "year int, quarter int")
+        write_period_catalogs(catalog.join(F.broadcast(todo_df), ["year", "quarter"], "left_semi"), root, todo)
+    current_df = spark.createDataFrame(current, "year int, quarter int")
+    stored = read_catalog(spark, periods_path(root)).join(F.broadcast(current_df), ["year", "quarter"], "left_semi")
     write_catalog(stored, consolidated_path(root))
     return read_catalog(spark, consolidated_path(root))

@@ -32,6 +32,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; an existing marker is left as it is."""
+    fs, p = _fs(spark, path)
+    fs.createNewFile(p)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm

@@ -328,3 +328,30 @@ def test_window_and_split_ranking_agree(spark):
     by_window = sorted((tuple(r) for r in C.catalog_frame(entries).collect()), key=str)
     by_split = sorted((tuple(r) for r in C.catalog_frame(entries, window_limit=0).collect()), key=str)
     assert by_window == by_split and len(by_window) > 0
+
+
+def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):
+    import os
+
+    # made-up archive: four periods of three filings each
+    rows = []
+    for q in range(1, 5):
+        rows.append(entry(f"2021.QTR{q}", is_dir=True))
+        for i in range(3):
+            rows.append(entry(f"2021.QTR{q}/{q}{i}.json", doc(symbol=f"T{i}")))
+    cat = C.catalog_frame(archive(spark, rows))
+    root = f"{scratch_dir}/store"
+    S.write_period_catalogs(cat.where("quarter <= 2"), root)
+    done_dir = S.period_folder(root, 2021, 1)
+    before = {f: os.path.getmtime(os.path.join(done_dir, f)) for f in os.listdir(done_dir)}
+    stale = spark.createDataFrame([(7, "STALE", 2021, 3, "2021.QTR3/old.json")], S.CATALOG_SCHEMA)
+    cat.where("quarter = 3 AND json_id = 0").unionByName(stale).write.mode("append").partitionBy("year", "quarter").parquet(
+        S.periods_path(root)
+    )
+    assert S.completed_periods(spark, root) == [(2021, 1), (2021, 2)]
+    resumed = sorted(tuple(r) for r in S.resume_catalog_build(cat, root).collect())
+    assert resumed == sorted(tuple(r) for r in cat.collect())
+    assert {f: os.path.getmtime(os.path.join(done_dir, f)) for f in os.listdir(done_dir)} == before
+    assert S.completed_periods(spark, root) == [(2021, q) for q in range(1, 5)]
+    again = sorted(tuple(r) for r in S.resume_catalog_build(cat, root).collect())
+    assert again == resumed
