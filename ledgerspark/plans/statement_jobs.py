@@ -409,3 +409,49 @@ def scan_filings_shape(scanned: DataFrame) -> DataFrame:
 
     return scanned.select("location", "symbol", "year", "startDate", "endDate",
                           items("bs"), items("cf"), items("ic"), "corrupt_record")
+
+
+def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare every amended filing with the filing it amends."""
+    from ..operators.amendments import amendment_changes as compare
+
+    docs = readable_filings(archive_entries(spark, tables_dir), header_only=True)
+    doc = F.col("doc")
+    headers = docs.select(
+        "location",
+        "modified",
+        J.string_field(doc, "symbol").alias("symbol"),
+        report_date(J.scalar_text(doc, "endDate")).alias("end_date"),
+        F.from_json("content", "form string", J.JSON_OPTIONS).getField("form").alias("form"),
+    )
+    return compare(headers, _numeric(spark, tables_dir))
+
+
+AMENDMENT_CHANGES_SQL = "WITH " + ITEMS_CTE + f""",
+h AS (
+  SELECT d.location, d.symbol, f.modified, {_DATE.format(c=_header_raw('endDate'))} AS end_date,
+         coalesce(ends_with(trim(json_extract_string(d.content, '$.form')), '/A'), false) AS amendment
+  FROM readable_docs d JOIN (SELECT location, modified FROM filing_files) f USING (location)
+),
+k AS (SELECT * FROM h WHERE symbol IS NOT NULL AND end_date IS NOT NULL),
+o AS (SELECT symbol, end_date, arg_max(location, (modified, location)) AS original FROM k WHERE NOT amendment GROUP BY ALL),
+p AS (SELECT k.location AS amended, o.original, k.symbol, k.end_date FROM k JOIN o USING (symbol, end_date) WHERE k.amendment),
+c AS (SELECT location, statement, concept, max(amount) AS amount FROM numeric_items WHERE concept IS NOT NULL GROUP BY ALL),
+a AS (SELECT p.amended, c.statement, c.concept, c.amount FROM p JOIN c ON c.location = p.amended),
+b AS (SELECT p.amended, c.statement, c.concept, c.amount FROM p JOIN c ON c.location = p.original),
+j AS (
+  SELECT coalesce(a.amended, b.amended) AS amended, a.amount AS new_amount, b.amount AS old_amount
+  FROM a FULL OUTER JOIN b ON a.amended = b.amended AND a.statement = b.statement AND a.concept = b.concept
+),
+s AS (
+  SELECT amended,
+         count(*) FILTER (WHERE new_amount IS NOT NULL OR old_amount IS NOT NULL) AS concepts,
+         count(*) FILTER (WHERE new_amount IS NOT NULL AND old_amount IS NOT NULL AND new_amount <> old_amount) AS changed,
+         count(*) FILTER (WHERE old_amount IS NULL AND new_amount IS NOT NULL) AS added,
+         count(*) FILTER (WHERE new_amount IS NULL AND old_amount IS NOT NULL) AS removed
+  FROM j GROUP BY amended
+)
+SELECT p.amended AS location, p.original AS original_location, p.symbol, p.end_date,
+       CAST(coalesce(s.concepts, 0) AS BIGINT) AS concepts, CAST(coalesce(s.changed, 0) AS BIGINT) AS changed,
+       CAST(coalesce(s.added, 0) AS BIGINT) AS added, CAST(coalesce(s.removed, 0) AS BIGINT) AS removed
+FROM p LEFT JOIN s ON s.amended = p.amended"""

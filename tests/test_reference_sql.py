@@ -58,6 +58,7 @@ CASES = [
     ("quarter_over_quarter_change", SJ.quarter_over_quarter_change, SJ.QUARTER_OVER_QUARTER_CHANGE_SQL),
     ("restated_values", SJ.restated_values, SJ.RESTATED_VALUES_SQL),
     ("period_mismatch", SJ.period_mismatch, SJ.PERIOD_MISMATCH_SQL),
+    ("amendment_changes", SJ.amendment_changes, SJ.AMENDMENT_CHANGES_SQL),
 ]
 
 ORDERED = [
