@@ -5,10 +5,11 @@ number when its ticker changes.  Filers and tickers form a bipartite graph
 (one edge per distinct filer-ticker pair); its connected components are the
 identity groups.  Components are found by min-label propagation on the edge
 table: every ticker starts labelled with itself, and each round a filer takes
-the least label of its tickers and a ticker the least label of its filers.
-Labels only decrease, so the loop stops when a round changes nothing; each
-round is two small joins and aggregations over distinct edges, checkpointed
-so lineage stays short however many rounds the graph needs.
+the least label of its tickers, a ticker the least label of its filers, and
+then the label of its label (pointer jumping, which halves long rename chains
+each round).  Labels only decrease, so the loop stops when a round changes
+nothing; each round is a few joins and aggregations over distinct edges,
+checkpointed so lineage stays short however many rounds the graph needs.
 """
 
 from __future__ import annotations
@@ -35,19 +36,24 @@ def filer_edges(catalog: DataFrame) -> DataFrame:
     )
 
 
-def connected_ticker_groups(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Label every ticker and filer with the least ticker of its component."""
+def connected_ticker_groups(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Label every ticker and filer with the least ticker of its component.
+
+    Runs until a round changes no label; labels only decrease, so it ends.
+    """
     checkpoint_root(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
     tickers = edges.select("ticker").distinct().select("ticker", F.col("ticker").alias("label"))
-    filers = None
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         filers = edges.join(tickers, "ticker").groupBy("filer").agg(F.min("label").alias("label"))
-        updated = edges.join(filers, "filer").groupBy("ticker").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        hooked = edges.join(filers, "filer").groupBy("ticker").agg(F.min("label").alias("label"))
+        target = hooked.select(F.col("ticker").alias("label"), F.col("label").alias("label_of_label"))
+        updated = hooked.join(target, "label", "left").select(
+            "ticker", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+        ).checkpoint(eager=True)
         changed = updated.alias("n").join(tickers.alias("o"), "ticker").where(F.col("n.label") != F.col("o.label")).count()
         tickers = updated
-        if changed == 0:
-            break
     filers = edges.join(tickers, "ticker").groupBy("filer").agg(F.min("label").alias("label"))
     return tickers, filers
 

@@ -355,3 +355,16 @@ def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):
     assert S.completed_periods(spark, root) == [(2021, q) for q in range(1, 5)]
     again = sorted(tuple(r) for r in S.resume_catalog_build(cat, root).collect())
     assert again == resumed
+
+
+def test_identity_groups_follow_a_long_rename_chain(spark):
+    from ledgerspark.operators.identity import filer_identity_groups
+
+    # made-up chain: filer i reports tickers Ti and Ti+1, so all 41 tickers are linked
+    rows = []
+    for i in range(40):
+        for t in (i, i + 1):
+            rows.append((len(rows), f"T{t:03d}", 2020, 1, f"2020.QTR1/{i:010d}-20-{len(rows):05d}.json"))
+    got = filer_identity_groups(spark.createDataFrame(rows, S.CATALOG_SCHEMA)).collect()
+    assert len(got) == 41
+    assert {(r.group, r.tickers, r.filers) for r in got} == {("T000", 41, 40)}
