@@ -73,21 +73,19 @@ def non_numeric_values(numeric: DataFrame) -> DataFrame:
 def filer_specific_concepts(items: DataFrame) -> DataFrame:
     """Concepts reported under exactly one ticker: the filer's own extensions.
 
-    Reduced per (concept, ticker, filing) first; each reduction keeps at most
-    three statements per row, so no step holds more than a concept's tickers.
+    Items are reduced per (concept, ticker) first; concepts with one ticker
+    are picked from those rows, and only then are their statements gathered,
+    so a concept shared by many tickers never builds a list.
     """
     valid = items.where(F.col("concept").isNotNull() & F.col("symbol").isNotNull())
-    per_filing = valid.groupBy("concept", "symbol", "location").agg(F.collect_set("statement").alias("st"))
-    per_symbol = per_filing.groupBy("concept", "symbol").agg(
-        F.count(F.lit(1)).alias("filings"), F.array_distinct(F.flatten(F.collect_list("st"))).alias("st")
+    per_symbol = valid.groupBy("concept", "symbol").agg(
+        F.countDistinct("location").alias("filings"),
+        F.sort_array(F.collect_set("statement")).alias("statements"),
     )
-    per_concept = per_symbol.groupBy("concept").agg(
-        F.count(F.lit(1)).alias("symbols"),
-        F.min("symbol").alias("symbol"),
-        F.sum("filings").cast("bigint").alias("filings"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("st")))).alias("statements"),
+    single = per_symbol.groupBy("concept").agg(F.count(F.lit(1)).alias("symbols")).where(F.col("symbols") == 1)
+    return per_symbol.join(single, "concept", "left_semi").select(
+        "concept", "symbol", F.col("filings").cast("bigint").alias("filings"), "statements"
     )
-    return per_concept.where(F.col("symbols") == 1).select("concept", "symbol", "filings", "statements")
 
 
 def approx_concept_value_quantiles(numeric: DataFrame, accuracy: int = 10_000) -> DataFrame:
