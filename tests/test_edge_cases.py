@@ -368,3 +368,14 @@ def test_identity_groups_follow_a_long_rename_chain(spark):
     got = filer_identity_groups(spark.createDataFrame(rows, S.CATALOG_SCHEMA)).collect()
     assert len(got) == 41
     assert {(r.group, r.tickers, r.filers) for r in got} == {("T000", 41, 40)}
+
+
+def test_merging_the_same_catalog_again_changes_nothing(spark, dirty, scratch_dir):
+    from ledgerspark.operators.merge import current_version, merge_into_store
+
+    fresh = C.catalog_frame(dirty)
+    root = f"{scratch_dir}/v"
+    merge_into_store(fresh.limit(0), fresh, root)
+    again = {r.change for r in merge_into_store(fresh.limit(0), fresh, root).collect()}
+    assert again == {"unchanged"}
+    assert current_version(spark, root) == 2
