@@ -75,10 +75,13 @@ def scan_filings(entries: DataFrame) -> DataFrame:
     """
     docs = parsed_filings(entries)
     doc = F.col("doc")
-    data = F.when(F.col("readable"), J.raw_data("content"))
-    wrong_shape = F.lit(False)
+    # Spark flags every file whose statements did not fit the schema, which
+    # includes the wrong shapes; the exact key-level check runs only for those.
+    data = J.raw_data("content")
+    exact = F.lit(False)
     for s in J.STATEMENTS:
-        wrong_shape = wrong_shape | J.statement_not_array(data, s)
+        exact = exact | J.statement_not_array(data, s)
+    wrong_shape = F.when(F.col("readable") & doc.getField("_corrupt_record").isNotNull(), exact).otherwise(False)
     return docs.select(
         "location",
         *[J.scalar_text(doc, h).alias(h) for h in J.HEADER_FIELDS],
