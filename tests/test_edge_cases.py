@@ -379,3 +379,16 @@ def test_merging_the_same_catalog_again_changes_nothing(spark, dirty, scratch_di
     again = {r.change for r in merge_into_store(fresh.limit(0), fresh, root).collect()}
     assert again == {"unchanged"}
     assert current_version(spark, root) == 2
+
+
+def test_one_file_reads_the_same_alone_and_within_the_archive(spark):
+    from ledgerspark.plans.tables import archive_entries
+
+    from .conftest import tables
+
+    entries = archive_entries(spark, tables("sf0.01"))
+    some = [r.location for r in ST.flatten_statements(entries).select("location").distinct().orderBy("location").limit(3).collect()]
+    for loc in some:
+        within = sorted((tuple(r) for r in ST.flatten_statements(entries).where(F.col("location") == loc).collect()), key=str)
+        alone = sorted((tuple(r) for r in ST.flatten_statements(entries.where(F.col("path") == loc)).collect()), key=str)
+        assert within == alone and within
