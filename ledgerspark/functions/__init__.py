@@ -1,0 +1 @@
+"""Column expressions: period folders, filing JSON readability and parsing, typed values."""

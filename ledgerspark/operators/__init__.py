@@ -1,0 +1 @@
+"""DataFrame operators over the archive catalog, statements and line items."""

@@ -1,0 +1 @@
+"""Jobs of (spark, tables folder), their reference SQL and partitioning helpers."""

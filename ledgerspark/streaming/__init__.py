@@ -1,0 +1 @@
+"""Structured Streaming jobs over archive entries landing in a folder."""
