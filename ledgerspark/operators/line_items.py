@@ -199,3 +199,24 @@ def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
         F.col("hist_n").cast("bigint").alias("history"), "hist_mean", "hist_std", z.alias("score"),
     )
 
+
+
+def concept_coverage_by_period(items: DataFrame, filings: DataFrame) -> DataFrame:
+    """Share of each period's readable filings that report a concept.
+
+    ``items`` carries ``location, statement, concept, year, quarter``;
+    ``filings`` has one row per readable filing with ``year, quarter``.
+    Items are reduced to one row per filing and concept before counting, and
+    the per-period totals (one row per period) are joined back.
+    """
+    per_filing = items.where(F.col("concept").isNotNull()).select(
+        "year", "quarter", "statement", "concept", "location"
+    ).distinct()
+    reporting = per_filing.groupBy("year", "quarter", "statement", "concept").agg(F.count(F.lit(1)).alias("filings"))
+    totals = filings.groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("period_filings"))
+    return reporting.join(totals, ["year", "quarter"]).select(
+        "year", "quarter", "statement", "concept",
+        F.col("filings").cast("bigint").alias("filings"),
+        F.col("period_filings").cast("bigint").alias("period_filings"),
+        (F.col("filings") / F.col("period_filings")).cast("double").alias("coverage"),
+    )

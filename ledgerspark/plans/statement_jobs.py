@@ -455,3 +455,21 @@ SELECT p.amended AS location, p.original AS original_location, p.symbol, p.end_d
        CAST(coalesce(s.concepts, 0) AS BIGINT) AS concepts, CAST(coalesce(s.changed, 0) AS BIGINT) AS changed,
        CAST(coalesce(s.added, 0) AS BIGINT) AS added, CAST(coalesce(s.removed, 0) AS BIGINT) AS removed
 FROM p LEFT JOIN s ON s.amended = p.amended"""
+
+
+def concept_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each period's readable filings reporting each concept."""
+    entries = archive_entries(spark, tables_dir)
+    items = ST.flatten_statements(entries, extra=("year", "quarter"))
+    filings = readable_filings(entries, header_only=True).select("year", "quarter")
+    return L.concept_coverage_by_period(items, filings)
+
+
+CONCEPT_COVERAGE_BY_PERIOD_SQL = "WITH " + ITEMS_CTE + """,
+f AS (SELECT DISTINCT c.year, c.quarter, i.statement, i.concept, i.location
+      FROM items i JOIN catalog c USING (location) WHERE i.concept IS NOT NULL),
+r AS (SELECT year, quarter, statement, concept, count(*) AS filings FROM f GROUP BY ALL),
+t AS (SELECT year, quarter, count(*) AS period_filings FROM readable_docs GROUP BY ALL)
+SELECT r.year, r.quarter, r.statement, r.concept, CAST(r.filings AS BIGINT) AS filings,
+       CAST(t.period_filings AS BIGINT) AS period_filings, CAST(r.filings AS DOUBLE) / t.period_filings AS coverage
+FROM r JOIN t USING (year, quarter)"""

@@ -59,6 +59,7 @@ CASES = [
     ("restated_values", SJ.restated_values, SJ.RESTATED_VALUES_SQL),
     ("period_mismatch", SJ.period_mismatch, SJ.PERIOD_MISMATCH_SQL),
     ("amendment_changes", SJ.amendment_changes, SJ.AMENDMENT_CHANGES_SQL),
+    ("concept_coverage_by_period", SJ.concept_coverage_by_period, SJ.CONCEPT_COVERAGE_BY_PERIOD_SQL),
 ]
 
 ORDERED = [
