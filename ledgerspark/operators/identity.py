@@ -14,7 +14,7 @@ checkpointed so lineage stays short however many rounds the graph needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_name
@@ -68,3 +68,34 @@ def filer_identity_groups(catalog: DataFrame) -> DataFrame:
         tickers.join(t_count, "label").join(f_count, "label")
         .select("ticker", F.col("label").alias("group"), "tickers", "filers")
     )
+
+
+def ticker_renames(catalog: DataFrame) -> DataFrame:
+    """Each filer's ticker changes in time order.
+
+    Tickers are compared trimmed and upper-cased, so spelling variants of one
+    ticker are not changes.  Catalog rows are reduced to one row per (filer,
+    ticker) with the first and last period it was used, so a filer with many
+    files is a handful of rows before the window.  Tickers are ordered by
+    first period (then by text); each ticker after the first is a change from
+    the one before it.
+    """
+    q = F.col("year") * 4 + F.col("quarter") - 1
+    norm = F.upper(F.regexp_replace(F.col("ticker"), r"(?U)^\s+|\s+$", ""))
+    used = (
+        catalog.select(filer_of("location").alias("filer"), norm.alias("ticker"), q.alias("q"))
+        .where(F.col("filer").isNotNull() & F.col("ticker").isNotNull() & (F.col("ticker") != ""))
+        .groupBy("filer", "ticker").agg(F.min("q").alias("first_q"), F.max("q").alias("last_q"))
+    )
+    w = Window.partitionBy("filer").orderBy("first_q", "ticker")
+    ordered = used.select("filer", "ticker", "first_q", F.lag("ticker").over(w).alias("old_ticker"),
+                          F.lag("last_q").over(w).alias("old_last_q"))
+    return ordered.where(F.col("old_ticker").isNotNull()).select(
+        "filer",
+        "old_ticker",
+        F.col("ticker").alias("new_ticker"),
+        F.floor(F.col("old_last_q") / 4).cast("int").alias("old_last_year"),
+        (F.col("old_last_q") % 4 + 1).cast("int").alias("old_last_quarter"),
+        F.floor(F.col("first_q") / 4).cast("int").alias("new_first_year"),
+        (F.col("first_q") % 4 + 1).cast("int").alias("new_first_quarter"),
+    )

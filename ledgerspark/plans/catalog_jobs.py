@@ -357,3 +357,32 @@ SELECT coalesce(c.location, d.location) AS location,
             WHEN d.differs THEN 'update' ELSE 'unchanged' END AS change,
        c.json_id, c.ticker, c.year, c.quarter
 FROM catalog c FULL OUTER JOIN diff d ON c.location = d.location"""
+
+
+def ticker_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each filer's ticker changes in time order."""
+    from ..operators.identity import ticker_renames as renames
+
+    return renames(catalog_rows_of(spark, tables_dir))
+
+
+TICKER_RENAMES_SQL = "WITH " + CATALOG_CTE + r""",
+n AS (
+  SELECT regexp_extract(split_part(location, '/', 2), '^([0-9]{10})-', 1) AS filer,
+         upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) AS ticker, year, quarter
+  FROM catalog WHERE ticker IS NOT NULL
+),
+u AS (
+  SELECT filer, ticker, min(year * 4 + quarter - 1) AS first_q, max(year * 4 + quarter - 1) AS last_q
+  FROM n WHERE ticker <> '' AND filer <> '' GROUP BY ALL
+),
+o AS (
+  SELECT filer, ticker, first_q,
+         lag(ticker) OVER (PARTITION BY filer ORDER BY first_q, ticker) AS old_ticker,
+         lag(last_q) OVER (PARTITION BY filer ORDER BY first_q, ticker) AS old_last_q
+  FROM u
+)
+SELECT filer, old_ticker, ticker AS new_ticker,
+       CAST(old_last_q // 4 AS INTEGER) AS old_last_year, CAST(old_last_q % 4 + 1 AS INTEGER) AS old_last_quarter,
+       CAST(first_q // 4 AS INTEGER) AS new_first_year, CAST(first_q % 4 + 1 AS INTEGER) AS new_first_quarter
+FROM o WHERE old_ticker IS NOT NULL"""

@@ -37,6 +37,7 @@ CASES = [
     ("top_tickers_by_filings", CJ.top_tickers_by_filings, CJ.TOP_TICKERS_BY_FILINGS_SQL),
     ("symbol_case_conflicts", CJ.symbol_case_conflicts, CJ.SYMBOL_CASE_CONFLICTS_SQL),
     ("merge_catalog", CJ.merge_catalog, CJ.MERGE_CATALOG_SQL),
+    ("ticker_renames", CJ.ticker_renames, CJ.TICKER_RENAMES_SQL),
     ("flatten_statements", SJ.flatten_statements, SJ.FLATTEN_STATEMENTS_SQL),
     ("balance_sheet", SJ.balance_sheet, SJ.BALANCE_SHEET_SQL),
     ("cash_flow", SJ.cash_flow, SJ.CASH_FLOW_SQL),
