@@ -17,8 +17,10 @@ Three concerns are handled here, all as JVM-side expressions:
   column through ``double`` (``1e5`` becomes ``100000.0``).  Before parsing,
   numbers and booleans of the fields we read are quoted and their key gets
   the ``num:`` prefix, so the text survives exactly and the field's JSON type
-  stays known; objects and arrays in scalar fields get the ``nest:`` prefix so
-  they read as null.
+  stays known.  An object or array in a scalar field reads as its JSON text,
+  which starts with ``{`` or ``[``; only for such rare texts is the raw
+  document checked for that key holding an object or array, which then reads
+  as null.
 * **Declared schema.** Documents are parsed with one declared schema, never
   inferred, so an empty or malformed statement cannot change column types.
 """
@@ -34,13 +36,12 @@ HEADER_FIELDS = ("symbol", "year", "startDate", "endDate")
 ITEM_FIELDS = ("concept", "label", "unit", "value")
 
 NUMBER_PREFIX = "num:"
-NESTED_PREFIX = "nest:"
 
 # A JSON number, true or false after the key; an object or array after the key.
 # Each pattern starts with the quoted key, a literal the regex engine can skip
 # ahead to, which is far cheaper than trying an alternation at every quote.
 _SCALAR_VALUE_REGEX = r'"{key}"(\s*:\s*)(-?[0-9][0-9.eE+\-]*|true|false)'
-_NESTED_VALUE_REGEX = r'"{key}"(\s*:\s*)(?=[\[{{])'
+_NESTED_VALUE_REGEX = r'"{key}"\s*:\s*[\[{{]'
 
 # Strict JSON reading: no single quotes, comments or other extensions.
 JSON_OPTIONS = {
@@ -109,16 +110,14 @@ def is_single_json_object(text: str | Column) -> Column:
 
 
 def normalize_scalars(text: str | Column, keys: tuple[str, ...] = HEADER_FIELDS + ITEM_FIELDS) -> Column:
-    """Quote numbers and booleans of the given keys and tag nested values.
+    """Quote numbers and booleans of the given keys.
 
-    ``"value": 1.0`` becomes ``"num:value": "1.0"`` and ``"label": {..}``
-    becomes ``"nest:label": {..}``.  Inside JSON strings a quote is always
-    escaped, so a key pattern cannot match string content.
+    ``"value": 1.0`` becomes ``"num:value": "1.0"``.  Inside JSON strings a
+    quote is always escaped, so a key pattern cannot match string content.
     """
     t = _col(text)
     for key in keys:
         t = F.regexp_replace(t, _SCALAR_VALUE_REGEX.format(key=key), f'"{NUMBER_PREFIX}{key}"$1"$2"')
-        t = F.regexp_replace(t, _NESTED_VALUE_REGEX.format(key=key), f'"{NESTED_PREFIX}{key}"$1')
     return t
 
 
@@ -132,15 +131,28 @@ def parse_filing(text: str | Column, schema: T.StructType = FILING_READ_SCHEMA)
     return F.from_json(normalize_scalars(text, keys), schema, JSON_OPTIONS)
 
 
-def scalar_text(parsed: Column, name: str) -> Column:
+def _unless_nested(value: Column, name: str, text: str | Column) -> Column:
+    """``value`` unless it is the JSON text of an object or array.
+
+    A string field holding an object or array reads as that JSON text; the
+    raw document is searched for the key holding one only when the text
+    starts like one, which genuine strings almost never do.
+    """
+    suspect = value.startswith("{") | value.startswith("[")
+    nested = _col(text).rlike(_NESTED_VALUE_REGEX.format(key=name))
+    return F.when(suspect & nested, F.lit(None).cast("string")).otherwise(value)
+
+
+def scalar_text(parsed: Column, name: str, text: str | Column = "content") -> Column:
     """A scalar field as text: strings unquoted, numbers and booleans as written,
-    null when absent, null, an object or an array."""
-    return F.coalesce(parsed.getField(name), parsed.getField(NUMBER_PREFIX + name))
+    null when absent, null, an object or an array.  ``text`` is the raw
+    document the field was parsed from."""
+    return F.coalesce(_unless_nested(parsed.getField(name), name, text), parsed.getField(NUMBER_PREFIX + name))
 
 
-def string_field(parsed: Column, name: str) -> Column:
+def string_field(parsed: Column, name: str, text: str | Column = "content") -> Column:
     """A field's value only when it is a JSON string, else null."""
-    return parsed.getField(name)
+    return _unless_nested(parsed.getField(name), name, text)
 
 
 def statement_items(parsed: Column, statement: str) -> Column:

@@ -35,7 +35,7 @@ def validate_files(entries: DataFrame) -> DataFrame:
     readable = J.is_single_json_object("content")
     parsable = F.col("year").isNotNull() & ~P.is_hidden_name("name") & (F.col("length") > 0) & readable
     docs = files.select(
-        "location", "year", "quarter", "name", "length", readable.alias("readable"),
+        "location", "year", "quarter", "name", "length", "content", readable.alias("readable"),
         F.when(parsable, J.parse_filing("content", J.HEADER_READ_SCHEMA)).alias("doc"),
         F.when(parsable, J.raw_data("content")).alias("raw_data"),
     )

@@ -392,3 +392,22 @@ def test_one_file_reads_the_same_alone_and_within_the_archive(spark):
         within = sorted((tuple(r) for r in ST.flatten_statements(entries).where(F.col("location") == loc).collect()), key=str)
         alone = sorted((tuple(r) for r in ST.flatten_statements(entries.where(F.col("path") == loc)).collect()), key=str)
         assert within == alone and within
+
+
+def test_objects_in_scalar_fields_read_as_null_but_bracketed_strings_stay(spark):
+    # made-up documents: one holds objects and arrays where scalars belong
+    nested = json.dumps({"symbol": {"a": 1}, "year": [2020], "data": {"bs": [
+        {"concept": "c1", "label": {"en": "x"}, "unit": "usd", "value": [1]},
+    ]}})
+    bracketed = json.dumps({"symbol": "[B]", "year": "{2020}", "data": {"bs": [
+        {"concept": "c2", "label": "[Restated] revenue", "unit": "{usd}", "value": "{1}"},
+    ]}})
+    entries = archive(spark, [entry("2020.QTR1/n.json", nested), entry("2020.QTR1/b.json", bracketed)])
+    items = {r.location: r for r in ST.flatten_statements(entries).collect()}
+    assert items["2020.QTR1/n.json"].label is None and items["2020.QTR1/n.json"].value is None
+    assert items["2020.QTR1/b.json"].label == "[Restated] revenue"
+    assert items["2020.QTR1/b.json"].unit == "{usd}" and items["2020.QTR1/b.json"].value == "{1}"
+    tickers = {r.location: r.ticker for r in extract_tickers(entries).collect()}
+    assert tickers == {"2020.QTR1/n.json": None, "2020.QTR1/b.json": "[B]"}
+    years = {r.location: r.year_raw for r in ST.cast_report_year(entries).collect()}
+    assert years == {"2020.QTR1/n.json": None, "2020.QTR1/b.json": "{2020}"}
