@@ -17,10 +17,10 @@ Three concerns are handled here, all as JVM-side expressions:
   column through ``double`` (``1e5`` becomes ``100000.0``).  Before parsing,
   numbers and booleans of the fields we read are quoted and their key gets
   the ``num:`` prefix, so the text survives exactly and the field's JSON type
-  stays known.  An object or array in a scalar field reads as its JSON text,
-  which starts with ``{`` or ``[``; only for such rare texts is the raw
-  document checked for that key holding an object or array, which then reads
-  as null.
+  stays known.  Objects and arrays in item fields get the ``nest:`` prefix so
+  they read as null.  In header fields an object or array reads as its JSON
+  text, which starts with ``{`` or ``[``; only for such rare texts is the raw
+  document checked for that key holding one, which then reads as null.
 * **Declared schema.** Documents are parsed with one declared schema, never
   inferred, so an empty or malformed statement cannot change column types.
 """
@@ -36,12 +36,14 @@ HEADER_FIELDS = ("symbol", "year", "startDate", "endDate")
 ITEM_FIELDS = ("concept", "label", "unit", "value")
 
 NUMBER_PREFIX = "num:"
+NESTED_PREFIX = "nest:"
 
 # A JSON number, true or false after the key; an object or array after the key.
 # Each pattern starts with the quoted key, a literal the regex engine can skip
 # ahead to, which is far cheaper than trying an alternation at every quote.
 _SCALAR_VALUE_REGEX = r'"{key}"(\s*:\s*)(-?[0-9][0-9.eE+\-]*|true|false)'
 _NESTED_VALUE_REGEX = r'"{key}"\s*:\s*[\[{{]'
+_NESTED_TAG_REGEX = r'"{key}"(\s*:\s*)(?=[\[{{])'
 
 # Strict JSON reading: no single quotes, comments or other extensions.
 JSON_OPTIONS = {
@@ -109,15 +111,19 @@ def is_single_json_object(text: str | Column) -> Column:
     )
 
 
-def normalize_scalars(text: str | Column, keys: tuple[str, ...] = HEADER_FIELDS + ITEM_FIELDS) -> Column:
-    """Quote numbers and booleans of the given keys.
+def normalize_scalars(text: str | Column, keys: tuple[str, ...] = HEADER_FIELDS + ITEM_FIELDS,
+                      nested_keys: tuple[str, ...] = ITEM_FIELDS) -> Column:
+    """Quote numbers and booleans of ``keys``; tag objects and arrays of ``nested_keys``.
 
-    ``"value": 1.0`` becomes ``"num:value": "1.0"``.  Inside JSON strings a
-    quote is always escaped, so a key pattern cannot match string content.
+    ``"value": 1.0`` becomes ``"num:value": "1.0"`` and ``"label": {..}``
+    becomes ``"nest:label": {..}``.  Inside JSON strings a quote is always
+    escaped, so a key pattern cannot match string content.
     """
     t = _col(text)
     for key in keys:
         t = F.regexp_replace(t, _SCALAR_VALUE_REGEX.format(key=key), f'"{NUMBER_PREFIX}{key}"$1"$2"')
+    for key in nested_keys:
+        t = F.regexp_replace(t, _NESTED_TAG_REGEX.format(key=key), f'"{NESTED_PREFIX}{key}"$1')
     return t
 
 
@@ -127,8 +133,9 @@ def parse_filing(text: str | Column, schema: T.StructType = FILING_READ_SCHEMA)
     Only keys the schema reads are normalised; a header-only schema leaves
     the statements untouched.
     """
-    keys = HEADER_FIELDS if "data" not in schema.fieldNames() else HEADER_FIELDS + ITEM_FIELDS
-    return F.from_json(normalize_scalars(text, keys), schema, JSON_OPTIONS)
+    if "data" not in schema.fieldNames():
+        return F.from_json(normalize_scalars(text, HEADER_FIELDS, ()), schema, JSON_OPTIONS)
+    return F.from_json(normalize_scalars(text, HEADER_FIELDS + ITEM_FIELDS, ITEM_FIELDS), schema, JSON_OPTIONS)
 
 
 def _unless_nested(value: Column, name: str, text: str | Column) -> Column:
@@ -155,6 +162,12 @@ def string_field(parsed: Column, name: str, text: str | Column = "content") -> C
     return _unless_nested(parsed.getField(name), name, text)
 
 
+def item_text(element: Column, name: str) -> Column:
+    """An item field as text; objects and arrays were tagged away before
+    parsing, so this needs nothing but the element itself."""
+    return F.coalesce(element.getField(name), element.getField(NUMBER_PREFIX + name))
+
+
 def statement_items(parsed: Column, statement: str) -> Column:
     """One statement as ``array<struct<concept,label,unit,value>>`` of text.
 
@@ -165,7 +178,7 @@ def statement_items(parsed: Column, statement: str) -> Column:
         arr,
         lambda e: F.when(
             e.isNotNull(),
-            F.struct(*[scalar_text(e, n).alias(n) for n in ITEM_FIELDS]),
+            F.struct(*[item_text(e, n).alias(n) for n in ITEM_FIELDS]),
         ),
     )
 

@@ -34,7 +34,7 @@ def _items_of(doc: Column, statement: str) -> Column:
     """A statement's elements as text structs; a null element becomes an
     all-null item so it compares equal to one."""
     arr = doc.getField("data").getField(statement)
-    return F.transform(arr, lambda e: F.struct(*[J.scalar_text(e, n).alias(n) for n in J.ITEM_FIELDS]))
+    return F.transform(arr, lambda e: F.struct(*[J.item_text(e, n).alias(n) for n in J.ITEM_FIELDS]))
 
 
 def _tag(statement: str):
