@@ -13,6 +13,8 @@ the other period folders before reading a byte.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +83,10 @@ def write_period_catalogs(catalog: DataFrame, root: str,
     summary = period_summary(stored)
     if written is None:
         written = [(r.year, r.quarter) for r in summary.select("year", "quarter").collect()]
-    for year, quarter in written:
-        fs.touch(spark, f"{period_folder(root, year, quarter)}/{PERIOD_MARKER}")
+    # One small metadata call per period; issued concurrently since each waits
+    # on the file system.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda p: fs.touch(spark, f"{period_folder(root, p[0], p[1])}/{PERIOD_MARKER}"), written))
     return summary
 
 
