@@ -50,3 +50,15 @@ def test_flattening_runs_in_the_jvm_without_an_item_shuffle(spark):
 def test_catalog_jobs_run_in_the_jvm(spark):
     for df in (CJ.filings_per_period(spark, tables("sf0.01")), SJ.concept_frequency(spark, tables("sf0.01"))):
         assert not any(node in plan(df) for node in PYTHON_NODES)
+
+
+def test_spread_only_applies_to_narrow_scans(spark):
+    from ledgerspark.plans.partitioning import cluster_cores, spread_rows
+
+    wide = spark.range(1000).repartition(cluster_cores(spark) * 3)
+    assert spread_rows(wide, "id") is wide
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_rows(narrow, "id")
+    assert spread is not narrow
+    assert spread.rdd.getNumPartitions() == cluster_cores(spark) * 2
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
