@@ -411,3 +411,18 @@ def test_objects_in_scalar_fields_read_as_null_but_bracketed_strings_stay(spark)
     assert tickers == {"2020.QTR1/n.json": None, "2020.QTR1/b.json": "[B]"}
     years = {r.location: r.year_raw for r in ST.cast_report_year(entries).collect()}
     assert years == {"2020.QTR1/n.json": None, "2020.QTR1/b.json": "{2020}"}
+
+
+def test_csv_history_is_in_period_order_with_unknowns_last(spark):
+    from ledgerspark.sources.catalog_csv import ticker_history_csv
+
+    # made-up export lines for one ticker across files with different headers
+    lines = [
+        ("x/1.csv", 1, "ticker,year,quarter,json_id,location"),
+        ("x/1.csv", 2, "QQ,2021,2,5,b"), ("x/1.csv", 3, "QQ,2020,4,7,a"), ("x/1.csv", 4, "QQ,2021,Q3,1,c"),
+        ("x/2.csv", 1, "json_id,ticker,year,quarter,location"),
+        ("x/2.csv", 2, "2,QQ,2021,2,d"), ("x/2.csv", 3, "x,QQ,2021,2,e"), ("x/2.csv", 4, "0,qq,2019,1,f"),
+    ]
+    df = spark.createDataFrame(lines, "file string, line_no long, line string")
+    got = [(r.year, r.quarter, r.json_id, r.location) for r in ticker_history_csv(df, "QQ").collect()]
+    assert got == [(2020, 4, 7, "a"), (2021, 2, 2, "d"), (2021, 2, 5, "b"), (2021, 2, None, "e"), (2021, None, 1, "c")]
