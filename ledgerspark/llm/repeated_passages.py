@@ -82,6 +82,15 @@ def _owners(found: DataFrame) -> DataFrame:
     return found.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("hash", "owner")
 
 
+def _beside_text(docs: DataFrame, positions: DataFrame) -> DataFrame:
+    """Every text with its positions, if any.
+
+    Texts without positions are kept, so that Spark shuffles the texts once and reads
+    them again for the next join.
+    """
+    return docs.select("doc_id", "text").join(positions, "doc_id", "left").select("doc_id", "text", "positions")
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id`` and the ``positions`` of its windows that a smaller ``doc_id`` has too."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -96,14 +105,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, offsets, data in chunks(batch.column("text")):
-                words = words_of(offsets, data)
                 doc, position = _flat(batch.column("positions").slice(row, end - row))
+                if not len(doc):
+                    continue
+                words = words_of(offsets, data)
                 yield _found(batch.column("doc_id").slice(row, end - row), words, *windows_around(words, doc, position, window))
 
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    half = texts.mapInArrow(first_level, shape)
+    half = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(first_level, shape)
     candidates = _by_document(half.join(_owners(half), "hash"))
-    whole = texts.join(candidates, "doc_id").select("doc_id", "text", "positions").mapInArrow(next_level, shape)
+    whole = _beside_text(docs, candidates).mapInArrow(next_level, shape)
     return _by_document(whole.join(_owners(whole), "hash").where("doc_id > owner"))
 
 
@@ -139,5 +149,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                 ["doc_id", "text", "n_words", "n_removed"],
             )
 
-    joined = docs.select("doc_id", "text").join(repeated_windows(docs, window), "doc_id", "left")
-    return joined.select("doc_id", "text", "positions").mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
+    return _beside_text(docs, repeated_windows(docs, window)).mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
