@@ -52,6 +52,11 @@ def _span_hash(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def span_hash_of_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span."""
+    return _span_hash(_BYTE_CODE[data], starts, ends)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts.
@@ -120,4 +125,4 @@ def words_of(offsets: np.ndarray, data: np.ndarray) -> Words:
     end = np.flatnonzero(inside & before_gap) + 1
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(data, offsets, start, end, doc, first, _span_hash(_BYTE_CODE[data], start, end))
+    return Words(data, offsets, start, end, doc, first, span_hash_of_bytes(data, start, end))
