@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
+from . import decontamination as bench
 from . import near_duplicates as near
 from . import repeated_passages as passages
+from . import repetition
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +21,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     kept = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repetition_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition counts, shares and verdict of each document."""
+    return repetition.repetition_rules(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = bench.benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    names = F.sort_array(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated",
+    )
