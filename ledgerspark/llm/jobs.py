@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
 from . import decontamination as bench
+from . import mixing
 from . import near_duplicates as near
 from . import repeated_passages as passages
 from . import repetition
@@ -36,3 +37,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix with target weights per source takes."""
+    return mixing.source_mix(read_table(spark, tables_dir, "documents")).drop("source")
