@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tokens import unused_name
+
 WINDOW_WORDS = 13
 #: A document is contaminated when one word in so many, or more, lies in a benchmark window.
 WORDS_PER_HIT = 20
@@ -119,13 +121,14 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A word goes with the punctuation and space after it; other text stays as it was.
     """
-    cuts = benchmark_overlap(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("cut_spans"))
+    spans, cut_id = unused_name("spans", docs.columns), unused_name("cut_id", docs.columns)
+    cuts = benchmark_overlap(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias(cut_id), F.col("spans").alias(spans))
     word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     gap = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
     pieces = F.regexp_extract_all("text", F.lit(f"({word}{gap})"), F.lit(1))
-    outside = F.filter(pieces, lambda _, k: ~F.exists("cut_spans", lambda span: (k >= span["start"]) & (k < span["end"])))
-    text = F.when(F.col("cut_spans").isNull(), F.col("text")).otherwise(
+    outside = F.filter(pieces, lambda _, k: ~F.exists(spans, lambda span: (k >= span["start"]) & (k < span["end"])))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(
         F.concat(F.regexp_extract("text", f"^{gap}", 0), F.array_join(outside, ""))
     )
-    joined = docs.join(cuts, docs["doc_id"] == F.col("cut_id"), "left")
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
+    joined = docs.join(cuts, F.col("doc_id") == F.col(cut_id), "left")
+    return joined.select(*(text.alias(c) if c == "text" else f"`{c}`" for c in docs.columns))

@@ -9,6 +9,7 @@ from ..plans.tables import read_table
 from . import decontamination as bench
 from . import mixing
 from . import near_duplicates as near
+from . import repeated_lines as lines
 from . import repeated_passages as passages
 from . import repetition
 
@@ -42,3 +43,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with target weights per source takes."""
     return mixing.source_mix(read_table(spark, tables_dir, "documents")).drop("source")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without later copies of line runs that the corpus already has."""
+    return lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .tokens import Words, chunks, span_hash_of_bytes, words_of
+from .tokens import Words, chunks, lines_of, span_hash_of_bytes, words_of
 
 #: Largest share of word characters inside n-grams that came before, by words of the n-gram.
 MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -55,16 +55,9 @@ def _per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _line_copies(words: Words, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the lines with a word that equal an earlier line, and their characters."""
-    data, offsets = words.data, words.offsets
-    breaks = np.flatnonzero(data == 0x0A)
-    texts = np.flatnonzero(np.diff(offsets))
-    start = np.sort(np.concatenate([offsets[texts], breaks + 1]))
-    end = np.sort(np.concatenate([offsets[texts + 1], breaks]))
-    worded = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
-    start, end = start[worded], end[worded]
-    doc = np.searchsorted(offsets, start, "right") - 1
-    later, _ = _copies(doc, span_hash_of_bytes(data, start, end))
-    n = len(offsets) - 1
+    doc, start, end = lines_of(words)
+    later, _ = _copies(doc, span_hash_of_bytes(words.data, start, end))
+    n = len(words.offsets) - 1
     return np.bincount(doc[later], minlength=n), np.bincount(doc[later], (characters[end] - characters[start])[later], n)
 
 

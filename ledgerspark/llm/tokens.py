@@ -126,3 +126,23 @@ def words_of(offsets: np.ndarray, data: np.ndarray) -> Words:
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     return Words(data, offsets, start, end, doc, first, span_hash_of_bytes(data, start, end))
+
+
+def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first byte and end of each line that has a word, in order; ``\\n`` alone ends a line."""
+    data, offsets = words.data, words.offsets
+    breaks = np.flatnonzero(data == 0x0A)
+    texts = np.flatnonzero(np.diff(offsets))
+    start = np.sort(np.concatenate([offsets[texts], breaks + 1]))
+    end = np.sort(np.concatenate([offsets[texts + 1], breaks]))
+    worded = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
+    start, end = start[worded], end[worded]
+    return np.searchsorted(offsets, start, "right") - 1, start, end
+
+
+def unused_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores in front until no column has it in any case."""
+    taken = {c.lower() for c in taken}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
