@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import Words, chunks, words_of
+from .tokens import Words, chunks, mix, words_of
 
 WINDOW_WORDS = 50
 
@@ -49,32 +49,35 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def windows_around(words: Words, doc: np.ndarray, position: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all windows that contain a given half window."""
+def windows_around(words: Words, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all windows that contain a half window at one of the given positions."""
     hashes, whole = words.window_hash(window)
-    at = words.first[doc] + position
-    begins = np.maximum(words.first[doc], at - (window - window // 2))
     steps = np.zeros(len(hashes) + 1, np.int64)
-    np.add.at(steps, begins, 1)
-    np.add.at(steps, at + 1, -1)
+    np.add.at(steps, np.maximum(words.first[words.doc[at]], at - (window - window // 2)), 1)
+    steps[at + 1] -= 1
     start = np.flatnonzero((np.cumsum(steps[:-1]) > 0) & whole)
     return start, hashes[start]
 
 
-def _found(ids: pa.Array, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    doc = words.doc[at]
-    position = (at - words.first[doc]).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids.take(pa.array(doc)), pa.array(position)], ["hash", "doc_id", "position"])
+def _distinct(ids: pa.Array, words: Words, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """A row for each hash of each text, however often the text has it."""
+    order = np.argsort(hashes, kind="stable")
+    doc, hashes = words.doc[at[order]], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1])
+    return pa.RecordBatch.from_arrays([pa.array(hashes[new].view(np.int64)), ids.take(pa.array(doc[new]))], ["hash", "doc_id"])
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every element of a list column."""
+def _listed(words: Words, at: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Those of the positions whose hash is in the list of their text."""
     sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    owner = np.repeat(np.arange(len(lists), dtype=np.uint64), sizes)
+    wanted = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return at[np.isin(mix(hashes ^ mix(words.doc[at].astype(np.uint64))), mix(wanted ^ mix(owner)))]
 
 
 def _by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    return found.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
 
 
 def _owners(found: DataFrame) -> DataFrame:
@@ -82,38 +85,38 @@ def _owners(found: DataFrame) -> DataFrame:
     return found.groupBy("hash").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").select("hash", "owner")
 
 
-def _beside_text(docs: DataFrame, positions: DataFrame) -> DataFrame:
-    """Every text with its positions, if any.
+def _beside_text(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every text with the hashes found for it, if any.
 
-    Texts without positions are kept, so that Spark shuffles the texts once and reads
-    them again for the next join.
+    Texts without hashes are kept, so that Spark shuffles the texts once and reads them
+    again for the next join.
     """
-    return docs.select("doc_id", "text").join(positions, "doc_id", "left").select("doc_id", "text", "positions")
+    return docs.select("doc_id", "text").join(hashes, "doc_id", "left").select("doc_id", "text", "hashes")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id`` and the ``positions`` of its windows that a smaller ``doc_id`` has too."""
+    """``doc_id`` and the ``hashes`` of its windows that a smaller ``doc_id`` has too."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"hash long, doc_id {kind}, position int"
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, offsets, data in chunks(batch.column("text")):
                 words = words_of(offsets, data)
-                yield _found(batch.column("doc_id").slice(row, end - row), words, *anchors(words, window))
+                yield _distinct(batch.column("doc_id").slice(row, end - row), words, *anchors(words, window))
 
     def next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, offsets, data in chunks(batch.column("text")):
-                doc, position = _flat(batch.column("positions").slice(row, end - row))
-                if not len(doc):
+                part = batch.slice(row, end - row)
+                if part.column("hashes").null_count == part.num_rows:
                     continue
                 words = words_of(offsets, data)
-                yield _found(batch.column("doc_id").slice(row, end - row), words, *windows_around(words, doc, position, window))
+                at = _listed(words, *anchors(words, window), part.column("hashes"))
+                yield _distinct(part.column("doc_id"), words, *windows_around(words, at, window))
 
-    half = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(first_level, shape)
+    half = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(first_level, f"hash long, doc_id {kind}")
     candidates = _by_document(half.join(_owners(half), "hash"))
-    whole = _beside_text(docs, candidates).mapInArrow(next_level, shape)
+    whole = _beside_text(docs, candidates).mapInArrow(next_level, f"hash long, doc_id {kind}")
     return _by_document(whole.join(_owners(whole), "hash").where("doc_id > owner"))
 
 
@@ -130,23 +133,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            kept, n_words, n_removed = [], [], []
-            for text, starts in zip(texts, batch.column("positions"), strict=True):
-                words = (text or b"").split()
-                n_words.append(len(words))
-                if starts.is_valid:
-                    steps = np.zeros(len(words) + window + 1, np.int32)
-                    at = starts.values.to_numpy()
-                    steps[at] += 1
-                    steps[at + window] -= 1
-                    covered = np.cumsum(steps)[: len(words)] > 0
-                    words = [words[k] for k in np.flatnonzero(~covered)]
-                n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
-                ["doc_id", "text", "n_words", "n_removed"],
-            )
+            for row, end, offsets, data in chunks(batch.column("text")):
+                part = batch.slice(row, end - row)
+                words = words_of(offsets, data)
+                hashes, whole = words.window_hash(window)
+                at = np.flatnonzero(whole) if part.column("hashes").null_count < part.num_rows else np.zeros(0, np.int64)
+                at = _listed(words, at, hashes[at], part.column("hashes"))
+                steps = np.zeros(len(hashes) + 1, np.int64)
+                steps[at] += 1
+                steps[at + window] -= 1
+                gone = np.cumsum(steps[:-1]) > 0
+                removed = np.bincount(words.doc[gone], minlength=end - row)
+                kept = []
+                for k, (first, last) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
+                    text = data[offsets[k] : offsets[k + 1]].tobytes().split()
+                    if removed[k]:
+                        text = [text[w] for w in np.flatnonzero(~gone[first:last])]
+                    kept.append(b" ".join(text))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(np.diff(words.first)), pa.array(removed)],
+                    ["doc_id", "text", "n_words", "n_removed"],
+                )
 
     return _beside_text(docs, repeated_windows(docs, window)).mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
