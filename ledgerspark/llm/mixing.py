@@ -29,6 +29,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 TOLERANCE = 1e-5
+#: Above so many sources, their table is shuffled instead of broadcast.
+BROADCAST_SOURCES = 100_000
 #: Documents expected to lie close enough to the edge to settle a source's remainder.
 SETTLERS = 150
 
@@ -64,6 +66,8 @@ def _beside(rows: DataFrame, sources: pd.DataFrame) -> DataFrame:
         [(name if isinstance(name, str) else None, *map(float, values)) for name, *values in sources.itertuples(index=False)],
         "known_source string, " + ", ".join(f"{c} double" for c in sources.columns[1:]),
     )
+    if len(sources) <= BROADCAST_SOURCES:
+        table = F.broadcast(table)
     return rows.join(table, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
 
 
