@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
 from . import decontamination as bench
-from . import mixing
+from . import licenses, lm_selection, mixing
 from . import near_duplicates as near
 from . import repeated_lines as lines
 from . import repeated_passages as passages
@@ -48,3 +48,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without later copies of line runs that the corpus already has."""
     return lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def likeness_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than the corpus."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return lm_selection.cross_entropy_difference(read_table(spark, tables_dir, "documents"), good)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in documents."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))
