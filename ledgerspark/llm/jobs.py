@@ -11,7 +11,7 @@ from . import licenses, lm_selection, mixing
 from . import near_duplicates as near
 from . import repeated_lines as lines
 from . import repeated_passages as passages
-from . import repetition
+from . import repetition, toxicity
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +59,8 @@ def likeness_to_good_documents(spark: SparkSession, tables_dir: str) -> DataFram
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in documents."""
     return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
