@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
 from . import decontamination as bench
-from . import licenses, lm_selection, mixing
+from . import licenses, lm_selection, main_text, mixing
 from . import near_duplicates as near
 from . import repeated_lines as lines
 from . import repeated_passages as passages
@@ -64,3 +64,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
