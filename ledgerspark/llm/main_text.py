@@ -26,6 +26,9 @@ LABELLED_BLOCKS = (
     (9, 0.0, 6, 0.0, 60, 0.0, 1, 0, 1), (60, 0.0, 9, 0.0, 45, 0.1, 1, 0, 1), (1, 0.0, 80, 0.0, 2, 0.0, 1, 0, 1),
     (2, 0.0, 1, 0.0, 5, 0.4, 1, 0, 1), (3, 1.0, 70, 0.0, 90, 0.0, 1, 0, 1), (5, 0.4, 2, 0.0, 5, 0.2, 1, 0, 1),
     (120, 0.3, 4, 1.0, 0, 0.0, 1, 0, 1), (1, 1.0, 0, 0.0, 0, 0.0, 1, 0, 1), (12, 0.0, 1, 1.0, 1, 1.0, 1, 0, 1),
+    (3, 0.0, 7, 0.0, 3, 0.0, 1, 0, 1), (3, 0.0, 3, 0.0, 14, 0.0, 1, 0, 1), (2, 0.0, 5, 0.0, 2, 0.0, 1, 0, 1),
+    (4, 0.0, 12, 0.0, 4, 0.0, 1, 0, 1), (5, 0.0, 6, 0.0, 1, 0.0, 1, 0, 1), (6, 0.0, 9, 0.0, 6, 0.0, 1, 0, 1),
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1), (10, 0.9, 3, 1.0, 4, 1.0, 1, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1),
     # Inside furniture nothing counts, also where it lies in an article.
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (8, 0.0, 1, 1.0, 9, 0.0, 0, 1, 0),
     (40, 0.0, 1, 1.0, 60, 0.0, 0, 1, 0), (12, 0.0, 70, 0.0, 0, 0.0, 0, 1, 0), (150, 0.0, 90, 0.0, 30, 0.0, 0, 1, 0),
@@ -38,6 +41,7 @@ LABELLED_BLOCKS = (
     (40, 0.0, 5, 0.0, 1, 0.0, 0, 0, 1), (60, 0.0, 40, 0.0, 0, 0.0, 0, 0, 1), (35, 0.3, 1, 0.0, 2, 1.0, 0, 0, 1),
     (18, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (36, 0.35, 1, 0.0, 0, 0.0, 0, 0, 1), (70, 0.4, 30, 0.0, 2, 0.0, 0, 0, 1),
     (1, 0.0, 40, 0.0, 36, 0.3, 0, 0, 1), (3, 0.0, 11, 0.0, 40, 0.0, 0, 0, 1), (14, 0.0, 1, 0.0, 2, 0.0, 0, 0, 1),
+    (5, 0.0, 2, 1.0, 3, 0.0, 0, 0, 0), (3, 0.0, 5, 0.0, 4, 0.0, 0, 0, 0), (6, 0.0, 8, 0.0, 3, 0.0, 0, 0, 0),
     (3, 1.0, 2, 1.0, 2, 1.0, 0, 0, 0), (2, 1.0, 0, 0.0, 3, 1.0, 0, 0, 0), (20, 0.9, 3, 1.0, 4, 1.0, 0, 0, 0),
     (4, 1.0, 50, 0.0, 45, 0.0, 0, 0, 0), (30, 0.8, 40, 0.0, 6, 0.5, 0, 0, 0), (3, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 0.0, 0, 0, 0), (5, 0.0, 30, 0.0, 0, 0.0, 0, 0, 0), (2, 0.0, 4, 0.0, 0, 0.0, 0, 0, 0),
