@@ -37,8 +37,8 @@ def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toPandas()
-    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
+    return np.sort(top["word"].to_numpy().view(np.uint64))
 
 
 def _word_ids(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +106,11 @@ def train(docs: DataFrame, target: DataFrame, known: np.ndarray) -> list[tuple[B
 
     chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", "chosen", _fold())
-    table = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    seen = np.zeros(4 * width)
-    seen[table["cell"].to_numpy()] = table["n"]
+    table = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(4 * width, np.float32)
+    seen[table["cell"].to_numpy()] = table["n"].to_numpy()
     models = []
-    for wanted, everything in seen.reshape(2, 2, width).astype(np.float32):
+    for wanted, everything in seen.reshape(2, 2, width):
         everything *= wanted[:slots].sum() / max(1.0, everything[:slots].sum())
         models.append((Bigrams(*np.split(wanted, (slots, 2 * slots))), Bigrams(*np.split(everything, (slots, 2 * slots)))))
     return models
