@@ -58,9 +58,12 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> dict[str, fl
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["beginnings"])
 
     sample = _sample(docs, labels)
-    toxic = sample.where("toxic = 1").mapInArrow(toxic_documents, "beginnings array<string>").toPandas()["beginnings"]
-    names, index = np.unique(np.concatenate([*toxic, np.zeros(0, object)]).astype(str), return_inverse=True)
-    document = np.repeat(np.arange(len(toxic)), toxic.map(len).to_numpy(int))
+    toxic = sample.where("toxic = 1").mapInArrow(toxic_documents, "beginnings array<string>").toArrow()["beginnings"].combine_chunks()
+    document = np.repeat(np.arange(len(toxic)), toxic.value_lengths().to_numpy())
+    found = toxic.flatten().dictionary_encode()
+    names = np.array(found.dictionary.to_pylist(), str)
+    order = np.argsort(names)
+    names, index = names[order], np.argsort(order)[found.indices.to_numpy()]
     total = np.bincount(index, minlength=len(names))
     candidates = frozenset(names[total >= MIN_EXPLAINED])
 
@@ -71,9 +74,9 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray) -> dict[str, fl
             seen, n = np.unique(np.array(found, object).astype(str), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(seen.tolist(), pa.string()), pa.array(n)], ["beginning", "n"])
 
-    others = sample.where("toxic <> 1").mapInArrow(other_documents, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n")).toPandas()
+    others = sample.where("toxic <> 1").mapInArrow(other_documents, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n")).toArrow()
     elsewhere = np.zeros(len(names))
-    elsewhere[np.searchsorted(names, others["beginning"].to_numpy(str))] = others["n"]
+    elsewhere[np.searchsorted(names, np.array(others["beginning"].to_pylist(), str))] = others["n"].to_numpy()
 
     length = np.char.str_len(names) if len(names) else np.zeros(0)
     unexplained, learned = np.ones(len(toxic), bool), {}
