@@ -4,7 +4,7 @@ Two bigram models, one of the target documents and one of all documents, share a
 vocabulary and are smoothed alike.  A document's score is the mean difference of their
 losses per word; the lower it is, the more the text resembles the target.
 
-The vocabulary holds the most frequent words of the corpus, all others being one unknown
+The vocabulary holds the frequent words of the corpus, all others being one unknown
 word.  Bigrams are counted in hashed counters.  Both tables have a fixed size, so models
 fit into every task however large the corpus is, while all its words are counted.
 """
@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.partitioning import checkpoint_root
 from .tokens import Words, chunks, mix, words_of
 
+#: A word in so many, or more, belongs to the vocabulary, which bounds its size.
 VOCABULARY = 1 << 16
 BIGRAM_COUNTERS = 1 << 18
 #: Weight of the single-word model, in occurrences of the word before.
@@ -28,7 +30,7 @@ SMOOTHING = 20.0
 
 
 def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all documents."""
+    """Sorted hashes of the words that are at least one in ``size`` of all documents' words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,8 +38,9 @@ def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
             words, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    top = counts.where(F.col("n") * size >= total).select("word").toArrow()
     return np.sort(top["word"].to_numpy().view(np.uint64))
 
 
@@ -104,7 +107,7 @@ def train(docs: DataFrame, target: DataFrame, known: np.ndarray) -> list[tuple[B
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used])], ["cell", "n"])
 
-    chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True))
+    chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True)).hint("merge")  # the target may grow with the corpus
     texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", "chosen", _fold())
     table = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(4 * width, np.float32)
@@ -125,6 +128,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     so a target document gains nothing from having been counted itself.  Texts without
     words have null losses.  Without target documents, scores are defined but say nothing.
     """
+    checkpoint_root(docs.sparkSession)
     known = vocabulary(docs)
     models = train(docs, target, known)
     kind = docs.schema["doc_id"].dataType.simpleString()
