@@ -12,7 +12,8 @@ Three concerns are handled here, all as JVM-side expressions:
   stops after the first value and ignores trailing text, so the check wraps
   the text twice in an array: ``[text]`` must hold exactly one element and
   ``[text,0]`` exactly two.  Both hold only when nothing but white space
-  follows the object.
+  follows the object.  That check is lenient about quotes and control characters,
+  so the text must also parse without a complaint from the strict reader.
 * **Scalars as written.** Spark renders a JSON number read into a string
   column through ``double`` (``1e5`` becomes ``100000.0``).  Before parsing,
   numbers and booleans of the fields we read are quoted and their key gets
@@ -106,7 +107,8 @@ def is_single_json_object(text: str | Column) -> Column:
     return F.coalesce(
         t.rlike(r"^\s*\{")
         & (F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2)
-        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1),
+        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+        & F.from_json(t, "_none string, _corrupt_record string", JSON_OPTIONS).getField("_corrupt_record").isNull(),
         F.lit(False),
     )
 
@@ -190,7 +192,13 @@ def raw_data(text: str | Column) -> Column:
     return F.from_json(_col(text), "data map<string,string>", JSON_OPTIONS).getField("data")
 
 
-def statement_not_array(data: Column, statement: str) -> Column:
+def statement_array(text: str | Column, statement: str) -> Column:
+    """A statement's elements as JSON text; null when it isn't an array, also when it is a
+    string that looks like one."""
+    parsed = F.from_json(_col(text), f"data struct<{statement}: array<string>>", JSON_OPTIONS)
+    return parsed.getField("data").getField(statement)
+
+
+def statement_not_array(data: Column, statement: str, text: str | Column = "content") -> Column:
     """The statement is present, not null and not an array."""
-    v = data.getItem(statement)
-    return F.coalesce(data.isNotNull() & v.isNotNull() & (~v.startswith("[") | F.json_array_length(v).isNull()), F.lit(False))
+    return F.coalesce(data.getItem(statement).isNotNull() & statement_array(text, statement).isNull(), F.lit(False))

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A period folder name: four digits, any one character, "QTR", quarter 1-4.
-PERIOD_FOLDER_REGEX = r"^([0-9]{4})[\s\S]QTR([1-4])$"
+PERIOD_FOLDER_REGEX = r"^([0-9]{4})[^/]QTR([1-4])\z"
 
 # A path of exactly two segments whose first segment is a period folder.
-PERIOD_FILE_REGEX = r"^([0-9]{4})[\s\S]QTR([1-4])/([^/]+)$"
+PERIOD_FILE_REGEX = r"^([0-9]{4})[^/]QTR([1-4])/([^/]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -69,11 +69,6 @@ def is_filing_file(path: str | Column = "path", is_dir: str | Column = "is_dir",
     )
 
 
-def quarter_start(year: str | Column, quarter: str | Column) -> Column:
-    """First instant (UTC) of a calendar quarter as a timestamp."""
-    return F.make_timestamp(_col(year), (_col(quarter) - 1) * 3 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-
-
 def quarter_end(year: str | Column, quarter: str | Column) -> Column:
     """First instant (UTC) of the quarter after ``(year, quarter)``."""
     y = _col(year)

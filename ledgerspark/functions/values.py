@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 AMOUNT_TYPE = "decimal(38,6)"
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_DECIMAL_REGEX = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An integer: optional sign and decimal digits.
-_INTEGER_REGEX = r"^[+-]?[0-9]+$"
+_INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 # A calendar date written exactly as yyyy-MM-dd.
-_ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.paths import first_segment, period_quarter, period_year
 from ..sources.archive import filing_files
-from ..sources.filings import extract_tickers_with_period
-from .ordinals import WINDOW_GROUP_LIMIT, ordinals
+from ..sources.filings import extract_tickers, extract_tickers_with_period
+from .ordinals import ordinals_within_groups
 
 CATALOG_COLUMNS = ["json_id", "ticker", "year", "quarter", "location"]
 STORED_PREFIX = "../archive/"
@@ -27,16 +28,23 @@ def catalog_rows(entries: DataFrame) -> DataFrame:
     return extract_tickers_with_period(entries).select("ticker", "year", "quarter", "location")
 
 
-def catalog_frame(entries: DataFrame, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
+def numbered_files(entries: DataFrame) -> DataFrame:
+    """``location, year, quarter, json_id`` of every filing file; reads paths only."""
+    files = filing_files(entries).select("location", "year", "quarter")
+    return ordinals_within_groups(files, ["year", "quarter"], "location", "json_id")
+
+
+def with_tickers(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Catalog rows of numbered files; ``entries`` must hold their documents."""
+    return files.join(extract_tickers(entries), "location").select(*CATALOG_COLUMNS)
+
+
+def catalog_frame(entries: DataFrame) -> DataFrame:
     """Catalog every filing file of an archive listing.
 
-    Period sizes are counted on the file manifest, which reads paths only.
+    Files are numbered by their paths, so building this frame parses no document.
     """
-    rows = extract_tickers_with_period(entries)
-    manifest = filing_files(entries).select("year", "quarter")
-    numbered = ordinals(rows, ["year", "quarter"], "location", "json_id", sizes=manifest,
-                        window_limit=window_limit, stage_input=True)
-    return numbered.select(*CATALOG_COLUMNS)
+    return with_tickers(numbered_files(entries), entries)
 
 
 def stored_catalog(snapshot: DataFrame) -> DataFrame:
@@ -76,26 +84,33 @@ def number_filings(stored: DataFrame) -> DataFrame:
     keeps the smallest non-null one.
     """
     distinct = stored.groupBy("location", "year", "quarter").agg(F.min("ticker").alias("ticker"))
-    numbered = ordinals(distinct, ["year", "quarter"], "location", "json_id", sizes=stored)
+    numbered = ordinals_within_groups(distinct, ["year", "quarter"], "location", "json_id")
     return numbered.select(*CATALOG_COLUMNS)
 
 
-def first_filings(catalog: DataFrame, n: int = 100) -> DataFrame:
-    """The first ``n`` files of every period in catalog order."""
-    return catalog.where(F.col("json_id") < F.lit(n))
+def first_filings(entries: DataFrame, n: int = 100) -> DataFrame:
+    """Catalog rows of the first ``n`` files of every period in path order.
+
+    Only those files are parsed.  They are at most ``n`` a quarter, so their paths are broadcast.
+    """
+    files = numbered_files(entries).where(F.col("json_id") < F.lit(n))
+    paths = F.broadcast(files.select(F.col("location").alias("path")))
+    return with_tickers(files, entries.join(paths, "path", "left_semi"))
 
 
-def select_periods(catalog: DataFrame, descending: bool = True, skip: int = 1, take: int = 1) -> DataFrame:
-    """Catalog rows of the periods at positions ``skip .. skip + take - 1`` in
-    time order (newest first when ``descending``).
+def entries_of_periods(entries: DataFrame, descending: bool = True, skip: int = 1, take: int = 1) -> DataFrame:
+    """Archive entries in the periods at positions ``skip .. skip + take - 1`` in time
+    order (newest first when ``descending``), counting periods that hold filing files.
 
-    The period list is one row per period, so it is small and bounded by the
-    number of quarters; it is broadcast to the semi join.
+    Periods are chosen by paths alone, so what is built on the result parses no other
+    document.  They are few (one per quarter), so the chosen ones are broadcast.
     """
-    periods = catalog.select("year", "quarter").distinct()
+    periods = filing_files(entries).select("year", "quarter").distinct()
     order = [F.col("year").desc(), F.col("quarter").desc()] if descending else [F.col("year"), F.col("quarter")]
     chosen = periods.orderBy(*order).offset(skip).limit(take)
-    return catalog.join(F.broadcast(chosen), ["year", "quarter"], "left_semi").select(*catalog.columns)
+    folder = first_segment("path")
+    inside = (period_year(folder) == chosen["year"]) & (period_quarter(folder) == chosen["quarter"])
+    return entries.join(F.broadcast(chosen), inside, "left_semi")
 
 
 def union_catalogs(stored: DataFrame, built: DataFrame) -> DataFrame:
@@ -207,13 +222,13 @@ def symbol_case_conflicts(catalog: DataFrame) -> DataFrame:
     return agg.where(F.size("spellings") >= 2)
 
 
-def sample_filings(catalog: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each catalog row independently with probability ``fraction``.
+def sample_filings(catalog: DataFrame, fraction: float = 0.01, seed: int = 42, key: str = "location") -> DataFrame:
+    """Keep each catalog row (or archive entry, with its ``path`` as ``key``) independently with probability ``fraction``.
 
     The draw is a hash of the row's location and the seed, so the sample does
     not depend on partitioning or task order and is the same on every run.
     """
-    u = (F.xxhash64(F.col("location"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
+    u = (F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
     return catalog.where(u < F.lit(fraction))
 
 

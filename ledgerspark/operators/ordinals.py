@@ -12,11 +12,6 @@ The positioned rows are checkpointed to the session's checkpoint folder
 before they are read twice (once for the counts, once for the ordinals):
 both reads then see the very same partitions, and a lost executor cannot
 make the two disagree.
-
-The split costs a sampling pass and a checkpoint, which only pays off when a
-group is too big for one task.  ``ordinals`` first counts the largest group
-(on a cheap frame with the same groups, such as a file manifest) and uses a
-plain ``row_number`` window when every group fits in one task.
 """
 
 from __future__ import annotations
@@ -28,51 +23,19 @@ from ..plans.partitioning import checkpoint_root, shuffle_partitions
 
 # monotonically_increasing_id puts the partition id in the upper 31 bits.
 _PARTITION_SHIFT = 33
-# Largest group (rows) ranked by a single task with a window.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-
-def largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    """Row count of the largest group; one small aggregation job."""
-    row = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).collect()[0]
-    return int(row.m or 0)
-
-
-def ordinals(df: DataFrame, group_cols: list[str], order_col: str, out_col: str = "json_id",
-             sizes: DataFrame | None = None, window_limit: int = WINDOW_GROUP_LIMIT,
-             stage_input: bool = False) -> DataFrame:
-    """0-based rank of ``order_col`` within ``group_cols``, choosing the plan by size.
-
-    ``sizes`` is any frame with the same groups as ``df`` that is cheap to
-    count (``df`` itself when omitted).  Groups no larger than
-    ``window_limit`` are ranked with a window, larger ones by
-    ``ordinals_within_groups``.
-    """
-    if largest_group(sizes if sizes is not None else df, group_cols) <= window_limit:
-        w = Window.partitionBy(*group_cols).orderBy(order_col)
-        return df.withColumn(out_col, (F.row_number().over(w) - 1).cast("bigint"))
-    return ordinals_within_groups(df, group_cols, order_col, out_col, stage_input=stage_input)
 
 
 def ordinals_within_groups(df: DataFrame, group_cols: list[str], order_col: str,
-                           out_col: str = "json_id", partitions: int | None = None,
-                           stage_input: bool = False) -> DataFrame:
+                           out_col: str = "json_id", partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the 0-based rank of ``order_col`` within ``group_cols``.
 
     ``order_col`` must be unique within a group (ties would make ranks
     arbitrary) and ``group_cols`` must be non-null.  Ordering is binary
     (UTF-8 byte order for strings).  The output stays range-partitioned on
     ``(group_cols, order_col)``, which suits a write partitioned by group.
-
-    Range partitioning samples its input in a separate pass.  When ``df`` is
-    expensive to compute (parsed documents, say), ``stage_input`` first
-    hash-shuffles the narrow rows so the sampling pass reads shuffle files
-    instead of recomputing the parse.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    if stage_input:
-        df = df.repartition(n, order_col)
     checkpoint_root(spark)
     ordered = (
         df.repartitionByRange(n, *group_cols, order_col)

@@ -175,11 +175,11 @@ def statement_presence(entries: DataFrame) -> DataFrame:
 
     def state(s: str) -> Column:
         v = raw.getItem(s)
-        n = F.json_array_length(v)
+        n = F.size(J.statement_array("content", s))
         return (
             F.when(raw.isNull() | ~F.map_contains_key(raw, F.lit(s)), "missing")
             .when(v.isNull(), "null")
-            .when(~v.startswith("[") | n.isNull(), "not_array")
+            .when(n.isNull(), "not_array")
             .when(n == 0, "empty")
             .otherwise("filled")
         )

@@ -53,10 +53,10 @@ def list_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LIST_PERIODS_SQL = r"""
 SELECT path AS folder,
-       CAST(regexp_extract(path, '^([0-9]{4})[\s\S]QTR([1-4])$', 1) AS INTEGER) AS year,
-       CAST(regexp_extract(path, '^([0-9]{4})[\s\S]QTR([1-4])$', 2) AS INTEGER) AS quarter
+       CAST(regexp_extract(path, '^([0-9]{4})[^/]QTR([1-4])$', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(path, '^([0-9]{4})[^/]QTR([1-4])$', 2) AS INTEGER) AS quarter
 FROM archive_entries
-WHERE is_dir AND NOT contains(path, '/') AND regexp_matches(path, '^[0-9]{4}[\s\S]QTR[1-4]$')
+WHERE is_dir AND NOT contains(path, '/') AND regexp_matches(path, '^[0-9]{4}[^/]QTR[1-4]$')
 ORDER BY folder"""
 
 
@@ -71,9 +71,9 @@ WITH f AS (
   FROM archive_entries
 )
 SELECT path,
-       CASE WHEN regexp_matches(folder, '^[0-9]{4}[\s\S]QTR[1-4]$')
+       CASE WHEN regexp_matches(folder, '^[0-9]{4}[^/]QTR[1-4]$')
             THEN CAST(regexp_extract(folder, '^([0-9]{4})', 1) AS INTEGER) END AS year,
-       CASE WHEN regexp_matches(folder, '^[0-9]{4}[\s\S]QTR[1-4]$')
+       CASE WHEN regexp_matches(folder, '^[0-9]{4}[^/]QTR[1-4]$')
             THEN CAST(right(folder, 1) AS INTEGER) END AS quarter
 FROM f"""
 
@@ -129,6 +129,8 @@ SELECT json_id, ticker, year, quarter, location FROM catalog"""
 
 def build_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Catalog the archive into a store (partitioned and consolidated) and read it back."""
+    if root and S.build_is_complete(spark, root):
+        return S.read_catalog(spark, S.consolidated_path(root))
     root = root or scratch_path(spark, "catalog-store")
     return S.build_catalog(catalog_of(spark, tables_dir), root)
 
@@ -151,7 +153,7 @@ FROM catalog GROUP BY year, quarter"""
 
 
 def first_filings(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    return C.first_filings(catalog_of(spark, tables_dir), n)
+    return C.first_filings(archive_entries(spark, tables_dir), n)
 
 
 FIRST_FILINGS_SQL = "WITH " + CATALOG_CTE + """
@@ -160,7 +162,7 @@ SELECT json_id, ticker, year, quarter, location FROM catalog WHERE json_id < 100
 
 def select_periods(spark: SparkSession, tables_dir: str, descending: bool = True, skip: int = 1,
                    take: int = 1) -> DataFrame:
-    return C.select_periods(catalog_of(spark, tables_dir), descending, skip, take)
+    return C.catalog_frame(C.entries_of_periods(archive_entries(spark, tables_dir), descending, skip, take))
 
 
 SELECT_PERIODS_SQL = "WITH " + CATALOG_CTE + """,
@@ -324,7 +326,9 @@ FROM n WHERE norm <> '' GROUP BY norm HAVING count(DISTINCT ticker) >= 2"""
 
 
 def sample_filings(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return C.sample_filings(catalog_of(spark, tables_dir), fraction, seed)
+    entries = archive_entries(spark, tables_dir)
+    files = C.sample_filings(C.numbered_files(entries), fraction, seed)
+    return C.with_tickers(files, C.sample_filings(entries, fraction, seed, key="path"))
 
 
 def filer_identity_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

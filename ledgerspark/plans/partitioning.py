@@ -1,8 +1,7 @@
 """Partitioning and materialisation helpers shared by the jobs.
 
 These helpers keep plans scale-aware without hand-scheduling what Catalyst
-already does: they only spread work that arrives in too few partitions and
-pick where lineage is cut.
+already does: they spread documents when asked to and pick where lineage is cut.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def cluster_cores(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
+#: Session setting with the number of partitions that documents are spread over before parsing.
+SPREAD_SETTING = "spark.ledgerspark.spreadPartitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,21 +22,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread_rows(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster when the scan yields fewer partitions
-    than there are cores.
+    """Hash-spread rows over as many partitions as ``SPREAD_SETTING`` says; off by default.
 
     An archive stored as few large row groups scans in a handful of tasks,
-    which leaves JSON parsing on one core.  A large archive already scans in
-    many more partitions than cores and is left untouched, so no shuffle of
-    file content is added at scale.  Hashing on ``key`` (unique per row) keeps
-    the spread deterministic, so a retried task sees the same rows.
+    which leaves JSON parsing on few cores.  Spreading it shuffles all file
+    content, so it is for the caller to ask for.  Hashing on ``key`` (unique per
+    row) keeps the spread deterministic, so a retried task sees the same rows.
     """
-    if df.isStreaming:
+    partitions = int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    if df.isStreaming or not partitions:
         return df
-    cores = cluster_cores(df.sparkSession)
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    spread = df.repartition(cores * 2, key)
+    spread = df.repartition(partitions, key)
     # Catalyst pushes deterministic filters through a repartition; a filter on
     # parsed content would then run before the spread, in the few scan tasks.
     # Predicates are not pushed through an observation, which also counts the

@@ -16,11 +16,11 @@ FILING_FILES_CTE = r"""
 filing_files AS (
   SELECT path AS location, content, length, modified,
          split_part(path, '/', 1) AS folder,
-         CAST(regexp_extract(path, '^([0-9]{4})[\s\S]QTR([1-4])/', 1) AS INTEGER) AS year,
-         CAST(regexp_extract(path, '^([0-9]{4})[\s\S]QTR([1-4])/', 2) AS INTEGER) AS quarter
+         CAST(regexp_extract(path, '^([0-9]{4})[^/]QTR([1-4])/', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(path, '^([0-9]{4})[^/]QTR([1-4])/', 2) AS INTEGER) AS quarter
   FROM archive_entries
   WHERE NOT is_dir AND length > 0
-    AND regexp_matches(path, '^[0-9]{4}[\s\S]QTR[1-4]/[^/]+$')
+    AND regexp_matches(path, '^[0-9]{4}[^/]QTR[1-4]/[^/]+$')
     AND NOT regexp_matches(path, '^[^/]*/[._]')
 )"""
 

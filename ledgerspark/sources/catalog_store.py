@@ -63,19 +63,18 @@ def write_catalog(catalog: DataFrame, path: str) -> DataFrame:
 
 def write_period_catalogs(catalog: DataFrame, root: str,
                           written: list[tuple[int, int]] | None = None) -> DataFrame:
-    """Write one partition per period, replacing only the periods written, and
-    mark the written periods complete.  Returns one summary row per stored
-    partition, read back from storage.
+    """Write one partition per period and mark the written periods complete.
+    Returns one summary row per stored partition, read back from storage.
 
-    ``written`` names the periods ``catalog`` holds when the caller knows
-    them; otherwise every stored partition is taken as written, which holds
-    for a store written in one go.
+    ``written`` names the periods ``catalog`` holds when it is a part of the
+    store; only those are replaced.  Otherwise ``catalog`` is the whole store,
+    and periods that it doesn't hold are gone afterwards.
     """
     spark = catalog.sparkSession
     (
         catalog.select(*CATALOG_COLUMNS)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if written is None else "dynamic")
         .partitionBy("year", "quarter")
         .parquet(periods_path(root))
     )

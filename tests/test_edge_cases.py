@@ -319,15 +319,58 @@ def test_identity_groups_match_union_find(spark):
     assert got == expected
 
 
-def test_window_and_split_ranking_agree(spark):
+def test_files_are_numbered_in_path_order(spark):
     from ledgerspark.plans.tables import archive_entries
 
     from .conftest import tables
 
-    entries = archive_entries(spark, tables("sf0.01"))
-    by_window = sorted((tuple(r) for r in C.catalog_frame(entries).collect()), key=str)
-    by_split = sorted((tuple(r) for r in C.catalog_frame(entries, window_limit=0).collect()), key=str)
-    assert by_window == by_split and len(by_window) > 0
+    found, expected = C.catalog_frame(archive_entries(spark, tables("sf0.01"))).collect(), {}
+    for r in sorted(found, key=lambda r: r.location.encode()):
+        assert r.json_id == expected.setdefault((r.year, r.quarter), 0)
+        expected[r.year, r.quarter] += 1
+    assert found
+
+
+def test_a_separator_does_not_name_a_period(spark):
+    entries = archive(spark, [entry("2020/QTR1/x.json", doc(symbol="NO")), entry("2020.QTR1/a.json", doc(symbol="YES")), entry("2019.QTR4/b.json", doc(symbol="OLD"))])
+    assert [(r.ticker, r.year, r.quarter) for r in C.catalog_frame(entries).orderBy("ticker").collect()] == [("OLD", 2019, 4), ("YES", 2020, 1)]
+    assert [r.ticker for r in C.catalog_frame(C.entries_of_periods(entries, descending=False, skip=0, take=1)).collect()] == ["OLD"]
+
+
+def test_a_rebuild_drops_periods_that_left_the_archive(spark, scratch_dir):
+    old, new = entry("2013.QTR1/a.json", doc(symbol="A")), entry("2020.QTR1/b.json", doc(symbol="B"))
+    S.write_period_catalogs(C.catalog_frame(archive(spark, [old, new])), f"{scratch_dir}/store")
+    rebuilt = S.build_catalog(C.catalog_frame(archive(spark, [new])), f"{scratch_dir}/store")
+    assert [r.ticker for r in rebuilt.collect()] == ["B"]
+
+
+def test_only_strict_json_is_readable(spark):
+    # made-up texts: quotes of the wrong kind, a raw line break inside a string, two good ones
+    texts = ["{'symbol':'SQ'}", '{"symbol":"a\nb"}', '{"symbol":"A"}', ' {"symbol":null} ']
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    assert [r.ok for r in df.select("k", J.is_single_json_object("t").alias("ok")).orderBy("k").collect()] == [False, False, True, True]
+
+
+def test_a_string_is_not_a_statement(spark):
+    text = '{"symbol":"A","data":{"bs":"[1]","cf":"[]","ic":[]}}'
+    row = ST.statement_presence(archive(spark, [entry("2020.QTR1/a.json", text)])).first()
+    assert (row.bs_state, row.cf_state, row.ic_state) == ("not_array", "not_array", "empty")
+
+
+def test_a_trailing_line_break_is_no_part_of_a_number(spark):
+    from ledgerspark.functions.values import report_year
+
+    df = spark.createDataFrame([("2020\n",), (" 2020 ",)], "t string")
+    assert [r.y for r in df.select(report_year("t").alias("y")).collect()] == [None, 2020]
+
+
+def test_clusters_use_every_concept(spark):
+    from ledgerspark.operators.learning import company_profile_clusters
+
+    names = ["us.Assets", "Assets", "assets", *(f"c{k}" for k in range(50))]
+    rows = [(s, c, f"{s}{k}", 5.0) for s in ("A", "B") for k, c in enumerate(names)]
+    found = company_profile_clusters(spark.createDataFrame(rows, "symbol string, concept string, location string, amount double"), k=2).collect()
+    assert [(r.items, r.concepts) for r in found] == [(53, 53)] * 2
 
 
 def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):

@@ -52,13 +52,20 @@ def test_catalog_jobs_run_in_the_jvm(spark):
         assert not any(node in plan(df) for node in PYTHON_NODES)
 
 
-def test_spread_only_applies_to_narrow_scans(spark):
-    from ledgerspark.plans.partitioning import cluster_cores, spread_rows
-
-    wide = spark.range(1000).repartition(cluster_cores(spark) * 3)
-    assert spread_rows(wide, "id") is wide
-    narrow = spark.range(1000).coalesce(1)
-    spread = spread_rows(narrow, "id")
-    assert spread is not narrow
-    assert spread.rdd.getNumPartitions() == cluster_cores(spark) * 2
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_documents_are_spread_only_on_request(spark):
+    from ledgerspark.plans.partitioning import SPREAD_SETTING, spread_rows
+
+    rows = spark.range(1000).coalesce(1)
+    assert spread_rows(rows, "id") is rows
+    spark.conf.set(SPREAD_SETTING, "6")
+    try:
+        spread = spread_rows(rows, "id")
+        assert spread.rdd.getNumPartitions() == 6 and sorted(r.id for r in spread.collect()) == list(range(1000))
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+
+
+def test_periods_are_chosen_before_documents_are_parsed(spark):
+    text = CJ.select_periods(spark, tables("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    parse, choice = text.index("from_json"), text.index("LeftSemi")
+    assert parse < choice  # plans list an operator above its input
