@@ -170,14 +170,28 @@ def item_text(element: Column, name: str) -> Column:
     return F.coalesce(element.getField(name), element.getField(NUMBER_PREFIX + name))
 
 
+def statement_elements(parsed: Column, statement: str, text: str | Column = "content") -> Column:
+    """One statement's array as parsed from ``text``; null when it is missing, null or no array.
+
+    The parser gives up a whole array for one element that is no object, so an array
+    it complained about is read again without such elements.
+    """
+    elements = parsed.getField("data").getField(statement)
+    objects = F.filter(
+        F.transform(statement_array(normalize_scalars(text), statement), lambda e: F.coalesce(e, F.lit("null"))),
+        lambda e: e.startswith("{") | (e == "null"),
+    )
+    again = F.from_json(F.concat(F.lit("["), F.array_join(objects, ","), F.lit("]")), STATEMENT_READ_TYPE, JSON_OPTIONS)
+    return F.when(elements.isNull() & parsed.getField("_corrupt_record").isNotNull(), again).otherwise(elements)
+
+
 def statement_items(parsed: Column, statement: str) -> Column:
     """One statement as ``array<struct<concept,label,unit,value>>`` of text.
 
     A null element stays null; a missing, null or non-array statement is null.
     """
-    arr = parsed.getField("data").getField(statement)
     return F.transform(
-        arr,
+        statement_elements(parsed, statement),
         lambda e: F.when(
             e.isNotNull(),
             F.struct(*[item_text(e, n).alias(n) for n in ITEM_FIELDS]),

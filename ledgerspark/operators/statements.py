@@ -33,7 +33,7 @@ PIVOT_CONCEPTS = {
 def _items_of(doc: Column, statement: str) -> Column:
     """A statement's elements as text structs; a null element becomes an
     all-null item so it compares equal to one."""
-    arr = doc.getField("data").getField(statement)
+    arr = J.statement_elements(doc, statement)
     return F.transform(arr, lambda e: F.struct(*[J.item_text(e, n).alias(n) for n in J.ITEM_FIELDS]))
 
 
@@ -110,7 +110,7 @@ def distinct_line_items(entries: DataFrame) -> DataFrame:
     per_statement = F.array(*[
         F.struct(
             F.lit(s).alias("statement"),
-            F.size(doc.getField("data").getField(s)).alias("items"),
+            F.size(J.statement_elements(doc, s)).alias("items"),
             F.size(F.array_distinct(_items_of(doc, s))).alias("distinct_items"),
         )
         for s in J.STATEMENTS
@@ -185,7 +185,7 @@ def statement_presence(entries: DataFrame) -> DataFrame:
         )
 
     nulls = [
-        F.coalesce(F.size(F.filter(doc.getField("data").getField(s), lambda e: e.isNull())), F.lit(0))
+        F.coalesce(F.size(F.filter(J.statement_elements(doc, s), lambda e: e.isNull())), F.lit(0))
         for s in J.STATEMENTS
     ]
     return docs.select(

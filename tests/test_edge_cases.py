@@ -11,6 +11,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.functions import filing_json as J
 from ledgerspark.operators import catalog as C
 from ledgerspark.operators import statements as ST
 from ledgerspark.sources import catalog_store as S
@@ -368,9 +369,17 @@ def test_clusters_use_every_concept(spark):
     from ledgerspark.operators.learning import company_profile_clusters
 
     names = ["us.Assets", "Assets", "assets", *(f"c{k}" for k in range(50))]
-    rows = [(s, c, f"{s}{k}", 5.0) for s in ("A", "B") for k, c in enumerate(names)]
+    rows = [("A", c, f"A{k}", 5.0) for k, c in enumerate(names)] + [("B", c, f"B{k}", 9000.0) for k, c in enumerate(names[:20])]
     found = company_profile_clusters(spark.createDataFrame(rows, "symbol string, concept string, location string, amount double"), k=2).collect()
-    assert [(r.items, r.concepts) for r in found] == [(53, 53)] * 2
+    assert {(r.ticker, r.items, r.concepts) for r in found} == {("A", 53, 53), ("B", 20, 20)}
+
+
+def test_a_mixed_statement_keeps_its_items(spark):
+    text = '{"symbol":"A","data":{"bs":[5,{"concept":"c","value":1.50},null,"x",{"concept":"d","value":{}}],"cf":[{"concept":"e"}]}}'
+    rows = ST.flatten_statements(archive(spark, [entry("2020.QTR1/a.json", text)])).collect()
+    assert {(r.statement, r.concept, r.value) for r in rows} == {
+        ("bs", "c", "1.50"), ("bs", "d", None), ("bs", None, None), ("cf", "e", None),
+    }
 
 
 def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):
