@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def concept_amounts(numeric: DataFrame) -> DataFrame:
-    """Greatest amount per filing, statement and concept (null when no item is numeric)."""
-    return numeric.where(F.col("concept").isNotNull()).groupBy("location", "statement", "concept").agg(
-        F.max("amount").alias("amount")
-    )
+from ..plans.partitioning import checkpoint_root
 
 
 def amendment_pairs(headers: DataFrame) -> DataFrame:
@@ -34,31 +29,34 @@ def amendment_pairs(headers: DataFrame) -> DataFrame:
 
 
 def amendment_changes(headers: DataFrame, numeric: DataFrame) -> DataFrame:
-    """Per amendment: its original and how many concepts changed, appeared or vanished."""
-    pairs = amendment_pairs(headers)
-    amounts = concept_amounts(numeric)
-    a = pairs.join(amounts.withColumnRenamed("location", "amended"), "amended").select(
-        "amended", "statement", "concept", F.col("amount").alias("new_amount")
+    """Per amendment: its original and how many concepts changed, appeared or vanished.
+
+    Pairs are settled from headers alone.  Items are then read once and joined with
+    the filings that are part of a pair, on either side.
+    """
+    checkpoint_root(headers.sparkSession)
+    pairs = amendment_pairs(headers).checkpoint()
+    sides = pairs.select("amended", F.inline(F.array(
+        F.struct(F.col("amended").alias("location"), F.lit(True).alias("new")),
+        F.struct(F.col("original").alias("location"), F.lit(False).alias("new")),
+    )))
+    amounts = numeric.where(F.col("concept").isNotNull() & F.col("amount").isNotNull()).select(
+        "location", "statement", "concept", "amount"
     )
-    o = pairs.join(amounts.withColumnRenamed("location", "original"), "original").select(
-        "amended", "statement", "concept", F.col("amount").alias("old_amount")
+    compared = amounts.join(sides, "location").groupBy("amended", "statement", "concept").agg(
+        F.max(F.when(F.col("new"), F.col("amount"))).alias("after"),
+        F.max(F.when(~F.col("new"), F.col("amount"))).alias("before"),
     )
-    both = a.join(o, ["amended", "statement", "concept"], "full_outer")
-    per = both.groupBy("amended").agg(
-        F.count(F.when(F.col("new_amount").isNotNull() | F.col("old_amount").isNotNull(), 1)).alias("concepts"),
-        F.count(F.when(~F.col("new_amount").eqNullSafe(F.col("old_amount")), 1)).alias("changed_all"),
-        F.count(F.when(F.col("old_amount").isNull() & F.col("new_amount").isNotNull(), 1)).alias("added"),
-        F.count(F.when(F.col("new_amount").isNull() & F.col("old_amount").isNotNull(), 1)).alias("removed"),
+    per = compared.groupBy("amended").agg(
+        F.count(F.lit(1)).alias("concepts"),
+        F.count_if(F.col("after") != F.col("before")).alias("changed"),
+        F.count_if(F.col("before").isNull()).alias("added"),
+        F.count_if(F.col("after").isNull()).alias("removed"),
     )
-    out = pairs.join(per, "amended", "left")
-    return out.select(
+    return pairs.join(per, "amended", "left").select(
         F.col("amended").alias("location"),
         F.col("original").alias("original_location"),
         "symbol",
         "end_date",
-        F.coalesce("concepts", F.lit(0)).cast("bigint").alias("concepts"),
-        (F.coalesce("changed_all", F.lit(0)) - F.coalesce("added", F.lit(0)) - F.coalesce("removed", F.lit(0)))
-        .cast("bigint").alias("changed"),
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("concepts", "changed", "added", "removed")],
     )

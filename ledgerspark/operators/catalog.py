@@ -8,7 +8,7 @@ root and is the catalog's key; ``json_id`` numbers the files of a period from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import first_segment, period_quarter, period_year
@@ -209,9 +209,15 @@ def top_tickers_by_filings(catalog: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ticker", "files")
 
 
+def simple_upper(text: Column) -> Column:
+    """Upper case by character: one whose upper case has several, like ``ß``, stays as it is."""
+    by_character = F.transform(F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c))
+    return F.when(text.rlike(r"^[\x00-\x7F]*\z"), F.upper(text)).otherwise(F.array_join(by_character, ""))
+
+
 def symbol_case_conflicts(catalog: DataFrame) -> DataFrame:
     """Normalised tickers (trimmed, upper-cased) written in several spellings."""
-    norm = F.upper(F.regexp_replace(F.col("ticker"), r"(?U)^\s+|\s+$", ""))
+    norm = simple_upper(F.regexp_replace(F.col("ticker"), r"(?U)^\s+|\s+$", ""))
     spell = catalog.where(F.col("ticker").isNotNull()).groupBy(norm.alias("norm"), "ticker").agg(
         F.count(F.lit(1)).alias("n")
     )

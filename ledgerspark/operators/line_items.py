@@ -5,6 +5,9 @@ unit, value`` and, where amounts matter, ``amount decimal(38,6)``).  All
 aggregations are plain grouped aggregates, so Spark combines map-side before
 the shuffle; a concept reported by every filing costs one partial row per
 task, not one group in one task.
+
+Where filings are counted, ``first`` is true on one item of each filing and
+counted key (``flatten_statements(first_of=...)``), so no row is shuffled by filing.
 """
 
 from __future__ import annotations
@@ -12,33 +15,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.partitioning import checkpoint_root
 
 
 def concept_frequency(items: DataFrame) -> DataFrame:
     """Filings, tickers and items per (statement, concept).
 
-    Items are first counted per filing; a filing has one symbol, so each
-    pre-aggregated row is one distinct filing and only the ticker count needs
-    a distinct aggregate (two distinct aggregates would make Spark expand
-    every row once per distinct column).
+    ``first`` marks one item per filing, statement and concept.  Items are
+    counted per ticker first, so each ticker is one row of the final count.
     """
-    per_filing = items.where(F.col("concept").isNotNull()).groupBy("statement", "concept", "location", "symbol").agg(
-        F.count(F.lit(1)).alias("n")
+    per_ticker = items.where(F.col("concept").isNotNull()).groupBy("statement", "concept", "symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("first").alias("filings")
     )
-    return per_filing.groupBy("statement", "concept").agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.countDistinct("symbol").alias("tickers"),
-        F.sum("n").cast("bigint").alias("items"),
+    return per_ticker.groupBy("statement", "concept").agg(
+        F.sum("filings").alias("filings"),
+        F.count("symbol").alias("tickers"),
+        F.sum("n").alias("items"),
     )
 
 
 def label_variants(items: DataFrame) -> DataFrame:
-    """Each concept's labels with items, filings and share of the concept's items."""
+    """Each concept's labels with items, filings and share of the concept's items.
+
+    ``first`` marks one item per filing, concept and label.  Labels are free
+    text, so a concept's labels never meet in one task: totals are joined back.
+    """
+    checkpoint_root(items.sparkSession)
     per_label = items.where(F.col("concept").isNotNull()).groupBy("concept", "label").agg(
-        F.count(F.lit(1)).alias("items"), F.countDistinct("location").alias("filings")
+        F.count(F.lit(1)).alias("items"), F.count_if("first").alias("filings")
+    ).checkpoint()
+    totals = per_label.groupBy("concept").agg(F.sum("items").alias("total"))
+    return per_label.join(totals, "concept").select(
+        "concept", "label", "items", "filings", (F.col("items") / F.col("total")).cast("double").alias("share")
     )
-    total = F.sum("items").over(Window.partitionBy("concept"))
-    return per_label.select("concept", "label", "items", "filings", (F.col("items") / total).cast("double").alias("share"))
 
 
 def unit_inventory(items: DataFrame) -> DataFrame:
@@ -52,8 +61,14 @@ def unit_inventory(items: DataFrame) -> DataFrame:
 
 
 def conflicting_values(numeric: DataFrame) -> DataFrame:
-    """(filing, statement, concept) reported with two or more distinct amounts."""
-    agg = numeric.where(F.col("concept").isNotNull() & F.col("amount").isNotNull()).groupBy(
+    """(filing, statement, concept) reported with two or more distinct amounts.
+
+    ``first`` and ``last`` mark the items of each filing, statement and concept.
+    An item that is both is alone and conflicts with none, so only the few
+    concepts that a filing repeats are shuffled.
+    """
+    repeated = numeric.where(~(F.col("first") & F.col("last")))
+    agg = repeated.where(F.col("concept").isNotNull() & F.col("amount").isNotNull()).groupBy(
         "location", "statement", "concept"
     ).agg(
         F.countDistinct("amount").alias("amounts"),
@@ -64,28 +79,32 @@ def conflicting_values(numeric: DataFrame) -> DataFrame:
 
 
 def non_numeric_values(numeric: DataFrame) -> DataFrame:
-    """Counts of value texts that are not numbers, by concept and text."""
+    """Counts of value texts that are not numbers, by concept and text.
+
+    ``first`` marks one item per filing, concept and value.
+    """
     return numeric.where(F.col("amount").isNull()).groupBy("concept", "value").agg(
-        F.count(F.lit(1)).alias("items"), F.countDistinct("location").alias("filings")
+        F.count(F.lit(1)).alias("items"), F.count_if("first").alias("filings")
     )
 
 
 def filer_specific_concepts(items: DataFrame) -> DataFrame:
     """Concepts reported under exactly one ticker: the filer's own extensions.
 
-    Items are reduced per (concept, ticker) first; concepts with one ticker
-    are picked from those rows, and only then are their statements gathered,
-    so a concept shared by many tickers never builds a list.
+    ``first`` marks one item per filing and concept.  Items are reduced per
+    (concept, ticker) first.  A concept with one ticker is one such row, so its
+    least values are that row's.
     """
     valid = items.where(F.col("concept").isNotNull() & F.col("symbol").isNotNull())
     per_symbol = valid.groupBy("concept", "symbol").agg(
-        F.countDistinct("location").alias("filings"),
+        F.count_if("first").alias("filings"),
         F.sort_array(F.collect_set("statement")).alias("statements"),
     )
-    single = per_symbol.groupBy("concept").agg(F.count(F.lit(1)).alias("symbols")).where(F.col("symbols") == 1)
-    return per_symbol.join(single, "concept", "left_semi").select(
-        "concept", "symbol", F.col("filings").cast("bigint").alias("filings"), "statements"
+    per_concept = per_symbol.groupBy("concept").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        *[F.min(c).alias(c) for c in ("symbol", "filings", "statements")],
     )
+    return per_concept.where(F.col("symbols") == 1).select("concept", "symbol", "filings", "statements")
 
 
 def approx_concept_value_quantiles(numeric: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -165,29 +184,38 @@ def period_mismatch(headers: DataFrame) -> DataFrame:
 def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
     """Score each amount against the same ticker's earlier periods of that concept.
 
-    Amounts are first summarised per (ticker, concept, period) - count, sum
-    and sum of squares - so the history window runs over quarters, not items.
-    The score is the z-score of the amount against all amounts of earlier
-    periods; it is null until ``min_history`` earlier amounts exist or when
-    they do not vary.
+    Amounts are first summarised per (ticker, concept, period), so the history
+    window runs over quarters, not items.  The score is the z-score of the amount
+    against all amounts of earlier periods; it is null until ``min_history``
+    earlier amounts exist or when they do not vary.
+
+    Periods are combined by their distance from the history's first mean, which
+    keeps the variance of large amounts exact enough.
     """
-    rows = numeric.where(F.col("symbol").isNotNull() & F.col("concept").isNotNull() & F.col("amount").isNotNull())
+    checkpoint_root(numeric.sparkSession)
+    rows = numeric.where(
+        F.col("symbol").isNotNull() & F.col("concept").isNotNull() & F.col("amount").isNotNull()
+    ).select("symbol", "concept", "year", "quarter", "location", "statement", "amount").checkpoint()
     x = F.col("amount").cast("double")
     per_period = rows.groupBy("symbol", "concept", "year", "quarter").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("ss")
-    )
-    before = Window.partitionBy("symbol", "concept").orderBy("year", "quarter").rowsBetween(Window.unboundedPreceding, -1)
-    history = per_period.select(
-        "symbol", "concept", "year", "quarter",
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("var"),
+        F.min("amount").alias("least"), F.max("amount").alias("greatest"),
+    )
+    in_time = Window.partitionBy("symbol", "concept").orderBy("year", "quarter")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    shifted = per_period.withColumn("base", F.first("mean").over(in_time)).withColumn("d", F.col("mean") - F.col("base"))
+    history = shifted.select(
+        "symbol", "concept", "year", "quarter", "base",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("hist_n"),
-        F.sum("s").over(before).alias("hist_s"),
-        F.sum("ss").over(before).alias("hist_ss"),
+        F.sum(F.col("n") * F.col("d")).over(before).alias("s"),
+        F.sum(F.col("n") * (F.col("var") + F.col("d") * F.col("d"))).over(before).alias("ss"),
+        (F.min("least").over(before) < F.max("greatest").over(before)).alias("varies"),
     )
-    mean = F.try_divide(F.col("hist_s"), F.col("hist_n").cast("double"))
-    var = F.try_divide(F.col("hist_ss") - F.col("hist_n") * mean * mean, (F.col("hist_n") - 1).cast("double"))
+    shift = F.try_divide(F.col("s"), F.col("hist_n").cast("double"))
+    var = F.try_divide(F.col("ss") - F.col("s") * shift, (F.col("hist_n") - 1).cast("double"))
     stats = history.select(
-        "symbol", "concept", "year", "quarter", "hist_n",
-        mean.alias("hist_mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("hist_std"),
+        "symbol", "concept", "year", "quarter", "hist_n", (F.col("base") + shift).alias("hist_mean"),
+        F.when(F.col("varies"), F.sqrt(F.greatest(var, F.lit(0.0)))).when(F.col("hist_n") > 1, 0.0).alias("hist_std"),
     )
     scored = rows.join(stats, ["symbol", "concept", "year", "quarter"])
     z = F.when(
@@ -200,23 +228,18 @@ def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
     )
 
 
-
-def concept_coverage_by_period(items: DataFrame, filings: DataFrame) -> DataFrame:
+def concept_coverage_by_period(items: DataFrame) -> DataFrame:
     """Share of each period's readable filings that report a concept.
 
-    ``items`` carries ``location, statement, concept, year, quarter``;
-    ``filings`` has one row per readable filing with ``year, quarter``.
-    Items are reduced to one row per filing and concept before counting, and
-    the per-period totals (one row per period) are joined back.
+    ``items`` carries ``year`` and ``quarter``, one row without a statement per
+    filing, and ``first`` on one item per filing, statement and concept.
     """
-    per_filing = items.where(F.col("concept").isNotNull()).select(
-        "year", "quarter", "statement", "concept", "location"
-    ).distinct()
-    reporting = per_filing.groupBy("year", "quarter", "statement", "concept").agg(F.count(F.lit(1)).alias("filings"))
-    totals = filings.groupBy("year", "quarter").agg(F.count(F.lit(1)).alias("period_filings"))
-    return reporting.join(totals, ["year", "quarter"]).select(
-        "year", "quarter", "statement", "concept",
-        F.col("filings").cast("bigint").alias("filings"),
-        F.col("period_filings").cast("bigint").alias("period_filings"),
+    checkpoint_root(items.sparkSession)
+    counted = items.groupBy("year", "quarter", "statement", "concept").agg(
+        F.count_if("first").alias("filings")
+    ).checkpoint()
+    totals = counted.where(F.col("statement").isNull()).select("year", "quarter", F.col("filings").alias("period_filings"))
+    return counted.where(F.col("concept").isNotNull()).join(totals, ["year", "quarter"]).select(
+        "year", "quarter", "statement", "concept", "filings", "period_filings",
         (F.col("filings") / F.col("period_filings")).cast("double").alias("coverage"),
     )

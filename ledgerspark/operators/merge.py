@@ -17,6 +17,7 @@ from ..sources import catalog_store as S
 from ..sources import fs
 
 COMMIT_PREFIX = "_COMMITTED_"
+CLAIM_PREFIX = "_CLAIMED_"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
@@ -32,14 +33,24 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
-def publish_version(catalog: DataFrame, root: str) -> int:
-    """Write ``catalog`` as the next version and point readers at it."""
+def write_version(catalog: DataFrame, root: str) -> int:
+    """Write ``catalog`` as a new version that readers don't see yet.
+
+    A version number is claimed by creating its marker file, so two merges at
+    once never write to one folder.
+    """
     spark = catalog.sparkSession
-    cur = current_version(spark, root)
-    nxt = 0 if cur is None else cur + 1
-    catalog.select(*S.CATALOG_COLUMNS).write.mode("overwrite").parquet(version_path(root, nxt))
-    fs.touch(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{nxt}")
-    return nxt
+    current = current_version(spark, root)
+    version = 0 if current is None else current + 1
+    while not fs.touch(spark, f"{root.rstrip('/')}/{CLAIM_PREFIX}{version}"):
+        version += 1
+    catalog.select(*S.CATALOG_COLUMNS).write.parquet(version_path(root, version))
+    return version
+
+
+def publish_version(spark: SparkSession, root: str, version: int) -> None:
+    """Point readers at a completely written version."""
+    fs.touch(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{version}")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +99,8 @@ def merge_into_store(stored: DataFrame, fresh: DataFrame, root: str) -> DataFram
     """
     spark = fresh.sparkSession
     if current_version(spark, root) is None:
-        publish_version(stored, root)
+        publish_version(spark, root, write_version(stored, root))
     live = read_current(spark, root)
-    changes = merge_changes(live, fresh)
-    publish_version(fresh, root)
-    return changes
+    version = write_version(fresh, root)
+    publish_version(spark, root, version)
+    return merge_changes(live, S.read_catalog(spark, version_path(root, version)))

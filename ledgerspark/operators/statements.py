@@ -13,6 +13,8 @@ deduplicate, however many filings or items the archive holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,24 @@ def _has_concept(concept: str):
     return lambda e: e.getField("concept") == F.lit(concept)
 
 
+def _marked(items: Column, key: tuple[str, ...]) -> Column:
+    """Items of one filing with ``first`` and ``last``: true on the first and the last
+    item of each combination of ``key`` fields.  ``items`` is sorted by them."""
+
+    def mark(e: Column, i: Column) -> Column:
+        def differs(other: Column) -> Column:
+            same = [e.getField(c).eqNullSafe(other.getField(c)) for c in key]
+            return other.isNull() | ~reduce(lambda a, b: a & b, same)
+
+        return F.struct(
+            *[e.getField(c).alias(c) for c in LINE_ITEM_COLUMNS[2:]],
+            differs(F.get(items, i - 1)).alias("first"),
+            differs(F.get(items, i + 1)).alias("last"),
+        )
+
+    return F.transform(items, mark)
+
+
 def _tagged_items(doc: Column, statements: tuple[str, ...]) -> Column:
     """Deduplicated items of the chosen statements, each tagged with its statement."""
     parts = []
@@ -56,11 +76,17 @@ def _tagged_items(doc: Column, statements: tuple[str, ...]) -> Column:
 
 
 def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATEMENTS,
-                       extra: tuple[str, ...] = ()) -> DataFrame:
+                       extra: tuple[str, ...] = (), first_of: tuple[str, ...] = (),
+                       count_filings: bool = False) -> DataFrame:
     """One row per distinct line item of each readable filing's statements.
 
     ``extra`` adds per-filing columns after the item columns: ``year`` and
     ``quarter`` of the folder, or the header's typed ``end_date``.
+
+    ``first_of`` names item columns, and adds ``first`` and ``last``: true on
+    the first and the last of a filing's items that are equal in them.  Counting
+    rows with ``first`` counts filings without a shuffle by filing.
+    ``count_filings`` adds one row per filing in which all item columns are null.
     """
     docs = readable_filings(entries, statements=statements)
     doc = F.col("doc")
@@ -69,14 +95,20 @@ def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATE
         "quarter": F.col("quarter"),
         "end_date": report_date(J.scalar_text(doc, "endDate")),
     }
-    rows = docs.select(
-        "location",
-        J.string_field(doc, "symbol").alias("symbol"),
-        *[extras[e].alias(e) for e in extra],
-        F.explode(_tagged_items(doc, statements)).alias("item"),
-    )
+    items = _tagged_items(doc, statements)
+    if count_filings:
+        nothing = F.struct(*[F.lit(None).cast("string").alias(c) for c in LINE_ITEM_COLUMNS[2:]])
+        items = F.concat(items, F.array(nothing))
+    columns = ["location", J.string_field(doc, "symbol").alias("symbol"), *[extras[e].alias(e) for e in extra]]
+    marks: list[str] = []
+    if first_of:
+        order = sorted(LINE_ITEM_COLUMNS[2:], key=lambda c: c not in first_of)
+        by_key = F.sort_array(F.transform(items, lambda e: F.struct(*[e.getField(c).alias(c) for c in order])))
+        docs = docs.select(*columns, by_key.alias("items"))
+        columns, items, marks = ["location", "symbol", *extra], _marked(F.col("items"), first_of), ["first", "last"]
+    rows = docs.select(*columns, F.explode(items).alias("item"))
     return rows.select(
-        "location", "symbol", *[F.col("item").getField(c).alias(c) for c in LINE_ITEM_COLUMNS[2:]], *extra
+        "location", "symbol", *[F.col("item").getField(c).alias(c) for c in LINE_ITEM_COLUMNS[2:] + marks], *extra
     )
 
 
@@ -97,10 +129,11 @@ def income_statement(entries: DataFrame) -> DataFrame:
     return statement_rows(entries, "ic")
 
 
-def numeric_line_values(entries: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def numeric_line_values(entries: DataFrame, extra: tuple[str, ...] = (), first_of: tuple[str, ...] = ()) -> DataFrame:
     """Line items with ``amount``: the decimal value of number text, else null."""
-    items = flatten_statements(entries, extra=extra)
-    return items.select(*LINE_ITEM_COLUMNS, to_amount("value").alias("amount"), *extra)
+    items = flatten_statements(entries, extra=extra, first_of=first_of)
+    marks = ["first", "last"] if first_of else []
+    return items.select(*LINE_ITEM_COLUMNS, to_amount("value").alias("amount"), *marks, *extra)
 
 
 def distinct_line_items(entries: DataFrame) -> DataFrame:

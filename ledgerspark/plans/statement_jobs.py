@@ -173,16 +173,17 @@ GROUP BY d.location, d.symbol"""
 
 # --- line-item analytics -----------------------------------------------------
 
-def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ST.flatten_statements(archive_entries(spark, tables_dir))
+def _items(spark: SparkSession, tables_dir: str, *first_of: str) -> DataFrame:
+    return ST.flatten_statements(archive_entries(spark, tables_dir), first_of=first_of)
 
 
-def _numeric(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return ST.numeric_line_values(archive_entries(spark, tables_dir), extra)
+def _numeric(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (),
+             first_of: tuple[str, ...] = ()) -> DataFrame:
+    return ST.numeric_line_values(archive_entries(spark, tables_dir), extra, first_of)
 
 
 def concept_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.concept_frequency(_items(spark, tables_dir))
+    return L.concept_frequency(_items(spark, tables_dir, "statement", "concept"))
 
 
 CONCEPT_FREQUENCY_SQL = "WITH " + ITEMS_CTE + """
@@ -192,7 +193,7 @@ FROM items WHERE concept IS NOT NULL GROUP BY statement, concept"""
 
 
 def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.label_variants(_items(spark, tables_dir))
+    return L.label_variants(_items(spark, tables_dir, "concept", "label"))
 
 
 LABEL_VARIANTS_SQL = "WITH " + ITEMS_CTE + """,
@@ -214,7 +215,7 @@ FROM items WHERE concept IS NOT NULL GROUP BY concept"""
 
 
 def conflicting_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.conflicting_values(_numeric(spark, tables_dir))
+    return L.conflicting_values(_numeric(spark, tables_dir, first_of=("statement", "concept")))
 
 
 CONFLICTING_VALUES_SQL = "WITH " + ITEMS_CTE + """
@@ -225,7 +226,7 @@ GROUP BY location, statement, concept HAVING count(DISTINCT amount) >= 2"""
 
 
 def non_numeric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.non_numeric_values(_numeric(spark, tables_dir))
+    return L.non_numeric_values(_numeric(spark, tables_dir, first_of=("concept", "value")))
 
 
 NON_NUMERIC_VALUES_SQL = "WITH " + ITEMS_CTE + """
@@ -234,7 +235,7 @@ FROM numeric_items WHERE amount IS NULL GROUP BY concept, value"""
 
 
 def filer_specific_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.filer_specific_concepts(_items(spark, tables_dir))
+    return L.filer_specific_concepts(_items(spark, tables_dir, "concept"))
 
 
 FILER_SPECIFIC_CONCEPTS_SQL = "WITH " + ITEMS_CTE + """
@@ -459,10 +460,9 @@ FROM p LEFT JOIN s ON s.amended = p.amended"""
 
 def concept_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each period's readable filings reporting each concept."""
-    entries = archive_entries(spark, tables_dir)
-    items = ST.flatten_statements(entries, extra=("year", "quarter"))
-    filings = readable_filings(entries, header_only=True).select("year", "quarter")
-    return L.concept_coverage_by_period(items, filings)
+    return L.concept_coverage_by_period(ST.flatten_statements(
+        archive_entries(spark, tables_dir), extra=("year", "quarter"), first_of=("statement", "concept"), count_filings=True
+    ))
 
 
 CONCEPT_COVERAGE_BY_PERIOD_SQL = "WITH " + ITEMS_CTE + """,

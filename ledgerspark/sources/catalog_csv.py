@@ -30,6 +30,8 @@ CSV_COLUMNS = ["json_id", "ticker", "year", "quarter", "location"]
 # Commas followed by an even number of quotes lie outside quoted fields.
 _FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _QUOTED = r'^"([\s\S]*)"$'
+# A line break inside quotes belongs to its field; a quote without a partner is plain text.
+_CSV_LINE = r'((?:[^"\n]++|"[^"]*+"|")*+)(?:\n|\z)'
 
 
 def split_fields(line: str | Column) -> Column:
@@ -80,7 +82,7 @@ def ticker_history_csv(lines: DataFrame, ticker: str) -> DataFrame:
     )
 
 
-def write_catalog_csv(catalog: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def write_catalog_csv(catalog: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
     """Write a catalog as CSV files with a ``json_id,ticker,year,quarter,location``
     header.  Fields with commas, quotes or edge spaces are quoted; nulls are
     written as unquoted empty fields and empty strings as ``""``."""
@@ -106,5 +108,5 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), "value"
     ).where(F.col("file").endswith(".csv"))
-    lines = files.select("file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
+    lines = files.select("file", F.posexplode(F.regexp_extract_all("value", F.lit(_CSV_LINE), 1)).alias("pos", "line"))
     return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -22,36 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file; false when it exists already and is left as it is."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; an existing marker is left as it is."""
-    fs, p = _fs(spark, path)
-    fs.createNewFile(p)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+    return bool(fs.createNewFile(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:

@@ -268,7 +268,7 @@ def test_csv_lines_parse_like_a_csv_reader(spark):
 def test_jdbc_strict_load_rejects_nulls_and_long_symbols(spark):
     from ledgerspark.sources import jdbc as DB
 
-    url = DB.in_process_url("edge")
+    url = DB.in_process_url(spark, "edge")
     ok = spark.createDataFrame([(2020, 1, "AAA", 0), (2020, 1, None, 1)], "year int, quarter int, symbol string, id int")
     DB.replace_table(ok, url, "t", strict=False)
     got = sorted((tuple(r) for r in DB.scan_table(spark, url, "t").collect()), key=str)
@@ -478,3 +478,81 @@ def test_csv_history_is_in_period_order_with_unknowns_last(spark):
     df = spark.createDataFrame(lines, "file string, line_no long, line string")
     got = [(r.year, r.quarter, r.json_id, r.location) for r in ticker_history_csv(df, "QQ").collect()]
     assert got == [(2020, 4, 7, "a"), (2021, 2, 2, "d"), (2021, 2, 5, "b"), (2021, 2, None, "e"), (2021, None, 1, "c")]
+
+
+def amounts(spark, rows):
+    """Line items of one made-up ticker and concept: (year, quarter, amount)."""
+    return spark.createDataFrame(
+        [("AAA", "Cash", y, q, f"{y}.QTR{q}/{i}.json", "bs", a) for i, (y, q, a) in enumerate(rows)],
+        "symbol string, concept string, year int, quarter int, location string, statement string, amount string",
+    ).withColumn("amount", F.col("amount").cast("decimal(38,6)"))
+
+
+def test_a_constant_history_gives_no_anomaly_score(spark):
+    from ledgerspark.operators.line_items import value_anomaly_scores
+
+    same = "123456789.1"
+    rows = amounts(spark, [(2019, 1, same), (2019, 1, same), (2019, 2, same), (2019, 3, same), (2019, 4, "5")])
+    last = value_anomaly_scores(rows).where("year = 2019 AND quarter = 4").first()
+    assert last.history == 4 and last.hist_std == 0 and last.score is None
+
+
+def test_anomaly_scores_of_large_amounts_are_exact(spark):
+    import statistics
+
+    from ledgerspark.operators.line_items import value_anomaly_scores
+
+    past = [900000000001.0, 900000000002.0, 900000000003.0, 900000000005.0]
+    rows = amounts(spark, [(2018, q + 1, str(a)) for q, a in enumerate(past)] + [(2019, 1, "900000000009")])
+    last = value_anomaly_scores(rows).where("year = 2019").first()
+    assert last.hist_std == pytest.approx(statistics.stdev(past), rel=1e-6)
+    assert last.score == pytest.approx((900000000009 - statistics.mean(past)) / statistics.stdev(past), rel=1e-5)
+
+
+def test_filings_are_counted_without_a_shuffle_by_filing(spark, dirty):
+    from ledgerspark.operators.line_items import concept_frequency
+
+    counted = concept_frequency(ST.flatten_statements(dirty, first_of=("statement", "concept")))
+    assert "hashpartitioning(location" not in counted._jdf.queryExecution().executedPlan().toString()
+    got = {(r.statement, r.concept): (r.filings, r.items) for r in counted.collect()}
+    readable = ST.flatten_statements(dirty).where("statement = 'bs' AND concept = 'Assets'").collect()
+    assert got["bs", "Assets"] == (len({r.location for r in readable}), len(readable))
+
+
+def test_two_merges_at_once_write_different_versions(spark, dirty, scratch_dir):
+    from ledgerspark.operators import merge as M
+
+    catalog = C.catalog_frame(dirty)
+    first, second = M.write_version(catalog, scratch_dir), M.write_version(catalog.limit(1), scratch_dir)
+    assert first != second and M.current_version(spark, scratch_dir) is None
+    M.publish_version(spark, scratch_dir, first)
+    assert M.read_current(spark, scratch_dir).count() == catalog.count()
+
+
+def test_csv_keeps_line_breaks_and_odd_quotes(spark, scratch_dir):
+    from ledgerspark.sources import catalog_csv as CSV
+
+    # made-up tickers
+    tickers = ["A\nB", 'say "hi"\n', "a,b", " pad ", "", None, '"', "C"]
+    rows = [(i, t, 2020, 1, f"2020.QTR1/{i}.json") for i, t in enumerate(tickers)]
+    CSV.write_catalog_csv(spark.createDataFrame(rows, S.CATALOG_SCHEMA).coalesce(1), f"{scratch_dir}/csv")
+    read = CSV.parse_catalog_lines(CSV.read_csv_lines(spark, f"{scratch_dir}/csv")).select(*CSV.CSV_COLUMNS)
+    assert sorted(map(tuple, read.collect())) == rows
+
+
+def test_case_conflicts_map_character_by_character(spark):
+    tickers = ["straße", "STRASSE", "strasse", "Äb", "äB", "x"]  # made-up tickers
+    rows = [(i, t, 2020, 1, f"2020.QTR1/{i}.json") for i, t in enumerate(tickers)]
+    got = {r.norm: r.spellings for r in C.symbol_case_conflicts(spark.createDataFrame(rows, S.CATALOG_SCHEMA)).collect()}
+    assert got == {"STRASSE": ["STRASSE", "strasse"], "ÄB": ["Äb", "äB"]}
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark):
+    from ledgerspark.sources import jdbc as DB
+
+    url = DB.in_process_url(spark, "kept")
+    schema = "year int, quarter int, symbol string, id int"
+    DB.replace_table(spark.createDataFrame([(2020, 1, "AAA", 1)], schema), url, "t")
+    with pytest.raises(Exception, match="longer than 50"):
+        DB.replace_table(spark.createDataFrame([(2020, 1, "A" * 51, 1)], schema), url, "t")
+    assert [tuple(r) for r in DB.scan_table(spark, url, "t").collect()] == [(2020, 1, "AAA", 1)]
