@@ -164,6 +164,11 @@ def string_field(parsed: Column, name: str, text: str | Column = "content") -> C
     return _unless_nested(parsed.getField(name), name, text)
 
 
+def header_text(name: str, text: str | Column = "content") -> Column:
+    """A top-level text field outside the parsed header, read from the raw document."""
+    return F.from_json(_col(text), f"{name} string", JSON_OPTIONS).getField(name)
+
+
 def item_text(element: Column, name: str) -> Column:
     """An item field as text; objects and arrays were tagged away before
     parsing, so this needs nothing but the element itself."""

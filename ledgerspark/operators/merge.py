@@ -1,61 +1,12 @@
-"""Upserting a fresh catalog into a stored one, with atomic replacement.
-
-The store keeps each catalog version in its own folder (``root/v=<n>``).  A
-version becomes live only when its empty commit marker ``_COMMITTED_<n>``
-appears, which happens after the version is completely written; readers take
-the highest committed version.  A reader therefore sees either the old or the
-new catalog, never a mix, and a merge that dies half-way leaves the old one
-live.
-"""
+"""Upserting a fresh catalog into a stored one, with atomic replacement."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources import catalog_store as S
-from ..sources import fs
-
-COMMIT_PREFIX = "_COMMITTED_"
-CLAIM_PREFIX = "_CLAIMED_"
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version of the store, or None for an empty store."""
-    versions = [
-        int(n[len(COMMIT_PREFIX):]) for n in fs.list_names(spark, root)
-        if n.startswith(COMMIT_PREFIX) and n[len(COMMIT_PREFIX):].isdigit()
-    ]
-    return max(versions) if versions else None
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
-
-
-def write_version(catalog: DataFrame, root: str) -> int:
-    """Write ``catalog`` as a new version that readers don't see yet.
-
-    A version number is claimed by creating its marker file, so two merges at
-    once never write to one folder.
-    """
-    spark = catalog.sparkSession
-    current = current_version(spark, root)
-    version = 0 if current is None else current + 1
-    while not fs.touch(spark, f"{root.rstrip('/')}/{CLAIM_PREFIX}{version}"):
-        version += 1
-    catalog.select(*S.CATALOG_COLUMNS).write.parquet(version_path(root, version))
-    return version
-
-
-def publish_version(spark: SparkSession, root: str, version: int) -> None:
-    """Point readers at a completely written version."""
-    fs.touch(spark, f"{root.rstrip('/')}/{COMMIT_PREFIX}{version}")
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The live catalog of a versioned store."""
-    return S.read_catalog(spark, version_path(root, current_version(spark, root)))
+from ..sources import versions as V
 
 
 def merge_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -98,9 +49,9 @@ def merge_into_store(stored: DataFrame, fresh: DataFrame, root: str) -> DataFram
     change report without its ``delete`` rows.
     """
     spark = fresh.sparkSession
-    if current_version(spark, root) is None:
-        publish_version(spark, root, write_version(stored, root))
-    live = read_current(spark, root)
-    version = write_version(fresh, root)
-    publish_version(spark, root, version)
-    return merge_changes(live, S.read_catalog(spark, version_path(root, version)))
+    if V.current_version(spark, root) is None:
+        V.publish_version(spark, root, V.write_version(stored.select(*S.CATALOG_COLUMNS), root))
+    live = V.read_version(spark, root)
+    version = V.write_version(fresh.select(*S.CATALOG_COLUMNS), root)
+    V.publish_version(spark, root, version)
+    return merge_changes(live, V.read_version(spark, root, version))

@@ -81,7 +81,8 @@ def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATE
     """One row per distinct line item of each readable filing's statements.
 
     ``extra`` adds per-filing columns after the item columns: ``year`` and
-    ``quarter`` of the folder, or the header's typed ``end_date``.
+    ``quarter`` of the folder, the header's typed ``end_date``, or its ``form``
+    and ``filed`` time as written.
 
     ``first_of`` names item columns, and adds ``first`` and ``last``: true on
     the first and the last of a filing's items that are equal in them.  Counting
@@ -94,6 +95,8 @@ def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATE
         "year": F.col("year"),
         "quarter": F.col("quarter"),
         "end_date": report_date(J.scalar_text(doc, "endDate")),
+        "form": J.header_text("form"),
+        "filed": J.header_text("filedDate"),
     }
     items = _tagged_items(doc, statements)
     if count_filings:

@@ -127,12 +127,12 @@ CATALOG_SQL = "WITH " + CATALOG_CTE + """
 SELECT json_id, ticker, year, quarter, location FROM catalog"""
 
 
-def build_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def build_catalog(spark: SparkSession, tables_dir: str, root: str | None = None, layout: str = "both") -> DataFrame:
     """Catalog the archive into a store (partitioned and consolidated) and read it back."""
-    if root and S.build_is_complete(spark, root):
-        return S.read_catalog(spark, S.consolidated_path(root))
+    if root and S.build_is_complete(spark, root, layout):
+        return S.read_catalog(spark, S.layout_path(root, layout))
     root = root or scratch_path(spark, "catalog-store")
-    return S.build_catalog(catalog_of(spark, tables_dir), root)
+    return S.build_catalog(catalog_of(spark, tables_dir), root, layout=layout)
 
 
 def write_catalog(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

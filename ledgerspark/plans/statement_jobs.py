@@ -95,11 +95,11 @@ def filing_headers(spark: SparkSession, tables_dir: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
-_DATE = r"""CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({c} AS DATE) END"""
+DATE_SQL = r"""CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({c} AS DATE) END"""
 _YEAR = r"""CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({c}) AS INTEGER) END"""
 
 
-def _header_raw(field: str) -> str:
+def header_text_sql(field: str) -> str:
     return (
         f"CASE WHEN json_type(content, '$.{field}') IN ('OBJECT', 'ARRAY') THEN NULL "
         f"ELSE json_extract_string(content, '$.{field}') END"
@@ -107,10 +107,10 @@ def _header_raw(field: str) -> str:
 
 
 FILING_HEADERS_SQL = "WITH " + PARSED_CTE + f""",
-h AS (SELECT location, symbol, {_header_raw('year')} AS y, {_header_raw('startDate')} AS s,
-             {_header_raw('endDate')} AS e FROM readable_docs)
+h AS (SELECT location, symbol, {header_text_sql('year')} AS y, {header_text_sql('startDate')} AS s,
+             {header_text_sql('endDate')} AS e FROM readable_docs)
 SELECT location, symbol, {_YEAR.format(c='y')} AS report_year,
-       {_DATE.format(c='s')} AS start_date, {_DATE.format(c='e')} AS end_date
+       {DATE_SQL.format(c='s')} AS start_date, {DATE_SQL.format(c='e')} AS end_date
 FROM h"""
 
 
@@ -119,8 +119,8 @@ def parse_report_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PARSE_REPORT_DATES_SQL = "WITH " + PARSED_CTE + f""",
-h AS (SELECT location, {_header_raw('startDate')} AS s, {_header_raw('endDate')} AS e FROM readable_docs)
-SELECT location, s AS start_raw, e AS end_raw, {_DATE.format(c='s')} AS start_date, {_DATE.format(c='e')} AS end_date
+h AS (SELECT location, {header_text_sql('startDate')} AS s, {header_text_sql('endDate')} AS e FROM readable_docs)
+SELECT location, s AS start_raw, e AS end_raw, {DATE_SQL.format(c='s')} AS start_date, {DATE_SQL.format(c='e')} AS end_date
 FROM h"""
 
 
@@ -129,7 +129,7 @@ def cast_report_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CAST_REPORT_YEAR_SQL = "WITH " + PARSED_CTE + f""",
-h AS (SELECT location, {_header_raw('year')} AS y FROM readable_docs)
+h AS (SELECT location, {header_text_sql('year')} AS y FROM readable_docs)
 SELECT location, y AS year_raw, {_YEAR.format(c='y')} AS report_year FROM h"""
 
 
@@ -283,7 +283,7 @@ def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESTATED_VALUES_SQL = "WITH " + ITEMS_CTE + f""",
-h AS (SELECT location, {_DATE.format(c=_header_raw('endDate'))} AS end_date FROM readable_docs)
+h AS (SELECT location, {DATE_SQL.format(c=header_text_sql('endDate'))} AS end_date FROM readable_docs)
 SELECT n.symbol, h.end_date, n.statement, n.concept, CAST(count(DISTINCT n.location) AS BIGINT) AS filings,
        min(n.amount) AS min_amount, max(n.amount) AS max_amount
 FROM numeric_items n JOIN h USING (location)
@@ -307,8 +307,8 @@ def period_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PERIOD_MISMATCH_SQL = "WITH " + PARSED_CTE + f""",
 h AS (SELECT location, symbol AS ticker, year, quarter,
-             {_YEAR.format(c=_header_raw('year'))} AS report_year,
-             {_DATE.format(c=_header_raw('endDate'))} AS end_date FROM readable_docs)
+             {_YEAR.format(c=header_text_sql('year'))} AS report_year,
+             {DATE_SQL.format(c=header_text_sql('endDate'))} AS end_date FROM readable_docs)
 SELECT location, ticker, year, quarter, report_year, end_date,
        CAST((year * 4 + quarter) - (year(end_date) * 4 + quarter(end_date)) AS INTEGER) AS lag_quarters,
        report_year <> year AS year_differs
@@ -360,9 +360,9 @@ r AS (
 )
 SELECT location, year, quarter, reason,
        CASE WHEN reason IN ('ok', 'no_symbol', 'bad_statement') THEN
-         """ + _YEAR.format(c=_header_raw("year")) + r""" IS NULL END AS bad_year,
+         """ + _YEAR.format(c=header_text_sql("year")) + r""" IS NULL END AS bad_year,
        CASE WHEN reason IN ('ok', 'no_symbol', 'bad_statement') THEN
-         (""" + _DATE.format(c=_header_raw("startDate")) + " IS NULL OR " + _DATE.format(c=_header_raw("endDate")) + r""" IS NULL) END AS bad_dates
+         (""" + DATE_SQL.format(c=header_text_sql("startDate")) + " IS NULL OR " + DATE_SQL.format(c=header_text_sql("endDate")) + r""" IS NULL) END AS bad_dates
 FROM r"""
 
 
@@ -389,10 +389,10 @@ def _present_not_array(s: str) -> str:
 # raw text of unreadable or malformed files.
 SCAN_FILINGS_SHAPE_SQL = "WITH " + PARSED_CTE + f"""
 SELECT location,
-       CASE WHEN readable THEN {_header_raw('symbol')} END AS symbol,
-       CASE WHEN readable THEN {_header_raw('year')} END AS year,
-       CASE WHEN readable THEN {_header_raw('startDate')} END AS startDate,
-       CASE WHEN readable THEN {_header_raw('endDate')} END AS endDate,
+       CASE WHEN readable THEN {header_text_sql('symbol')} END AS symbol,
+       CASE WHEN readable THEN {header_text_sql('year')} END AS year,
+       CASE WHEN readable THEN {header_text_sql('startDate')} END AS startDate,
+       CASE WHEN readable THEN {header_text_sql('endDate')} END AS endDate,
        CASE WHEN readable AND json_type(content, '$.data.bs') = 'ARRAY' THEN json_array_length(content, '$.data.bs') END AS bs_items,
        CASE WHEN readable AND json_type(content, '$.data.cf') = 'ARRAY' THEN json_array_length(content, '$.data.cf') END AS cf_items,
        CASE WHEN readable AND json_type(content, '$.data.ic') = 'ARRAY' THEN json_array_length(content, '$.data.ic') END AS ic_items,
@@ -430,7 +430,7 @@ def amendment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 AMENDMENT_CHANGES_SQL = "WITH " + ITEMS_CTE + f""",
 h AS (
-  SELECT d.location, d.symbol, f.modified, {_DATE.format(c=_header_raw('endDate'))} AS end_date,
+  SELECT d.location, d.symbol, f.modified, {DATE_SQL.format(c=header_text_sql('endDate'))} AS end_date,
          coalesce(ends_with(trim(json_extract_string(d.content, '$.form')), '/A'), false) AS amendment
   FROM readable_docs d JOIN (SELECT location, modified FROM filing_files) f USING (location)
 ),

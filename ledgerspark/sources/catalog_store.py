@@ -98,23 +98,35 @@ def period_summary(catalog: DataFrame) -> DataFrame:
     )
 
 
-def build_is_complete(spark: SparkSession, root: str) -> bool:
-    return fs.exists(spark, f"{consolidated_path(root)}/_SUCCESS")
+def layout_path(root: str, layout: str) -> str:
+    """Folder of the table that is written last in a layout, hence marks it complete."""
+    return periods_path(root) if layout == "periods" else consolidated_path(root)
 
 
-def build_catalog(catalog: DataFrame, root: str, skip_if_complete: bool = True) -> DataFrame:
-    """Store a catalog partitioned by period and consolidated.
+def build_is_complete(spark: SparkSession, root: str, layout: str = "both") -> bool:
+    return fs.exists(spark, f"{layout_path(root, layout)}/_SUCCESS")
 
-    A store whose consolidated catalog carries ``_SUCCESS`` is complete and
-    is left alone when ``skip_if_complete``; a store without the marker (an
-    interrupted run) is rebuilt.  The consolidated table is copied from the
-    partitioned one, so the archive is scanned once.
+
+def build_catalog(catalog: DataFrame, root: str, skip_if_complete: bool = True, layout: str = "both") -> DataFrame:
+    """Store a catalog partitioned by period, consolidated or both, as ``layout`` says
+    (``periods``, ``consolidated`` or ``both``).
+
+    A store whose last table carries ``_SUCCESS`` is complete and is left alone
+    when ``skip_if_complete``; a store without the marker (an interrupted run) is
+    rebuilt.  With both, the consolidated table is copied from the partitioned
+    one, so the archive is scanned once.  A table that an earlier run left in the
+    other layout is the caller's to remove.
     """
+    if layout not in ("periods", "consolidated", "both"):
+        raise ValueError(f"unknown layout: {layout}")
     spark = catalog.sparkSession
-    if not (skip_if_complete and build_is_complete(spark, root)):
-        write_period_catalogs(catalog, root)
-        write_catalog(read_catalog(spark, periods_path(root)), consolidated_path(root))
-    return read_catalog(spark, consolidated_path(root))
+    if not (skip_if_complete and build_is_complete(spark, root, layout)):
+        if layout != "consolidated":
+            write_period_catalogs(catalog, root)
+            catalog = read_catalog(spark, periods_path(root))
+        if layout != "periods":
+            write_catalog(catalog, consolidated_path(root))
+    return read_catalog(spark, layout_path(root, layout))
 
 
 def completed_periods(spark: SparkSession, root: str) -> list[tuple[int, int]]:

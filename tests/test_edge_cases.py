@@ -216,7 +216,8 @@ def test_build_catalog_skips_when_complete_and_rebuilds_when_interrupted(spark,
 
 
 def test_merge_replaces_store_with_fresh_catalog(spark, dirty, scratch_dir):
-    from ledgerspark.operators.merge import merge_into_store, read_current
+    from ledgerspark.operators.merge import merge_into_store
+    from ledgerspark.sources.versions import read_version
 
     fresh = C.catalog_frame(dirty)
     stored = fresh.where(F.col("json_id") != 0).unionByName(
@@ -226,7 +227,7 @@ def test_merge_replaces_store_with_fresh_catalog(spark, dirty, scratch_dir):
     assert changes["2018.QTR1/gone.json"] == "delete"
     assert changes["2020.QTR1/a.json"] == "update"
     assert "insert" in changes.values()
-    live = sorted(tuple(r) for r in read_current(spark, f"{scratch_dir}/v").collect())
+    live = sorted(tuple(r) for r in read_version(spark, f"{scratch_dir}/v").collect())
     assert live == sorted(tuple(r) for r in fresh.collect())
 
 
@@ -423,7 +424,8 @@ def test_identity_groups_follow_a_long_rename_chain(spark):
 
 
 def test_merging_the_same_catalog_again_changes_nothing(spark, dirty, scratch_dir):
-    from ledgerspark.operators.merge import current_version, merge_into_store
+    from ledgerspark.operators.merge import merge_into_store
+    from ledgerspark.sources.versions import current_version
 
     fresh = C.catalog_frame(dirty)
     root = f"{scratch_dir}/v"
@@ -520,13 +522,13 @@ def test_filings_are_counted_without_a_shuffle_by_filing(spark, dirty):
 
 
 def test_two_merges_at_once_write_different_versions(spark, dirty, scratch_dir):
-    from ledgerspark.operators import merge as M
+    from ledgerspark.sources import versions as M
 
     catalog = C.catalog_frame(dirty)
     first, second = M.write_version(catalog, scratch_dir), M.write_version(catalog.limit(1), scratch_dir)
     assert first != second and M.current_version(spark, scratch_dir) is None
     M.publish_version(spark, scratch_dir, first)
-    assert M.read_current(spark, scratch_dir).count() == catalog.count()
+    assert M.read_version(spark, scratch_dir).count() == catalog.count()
 
 
 def test_csv_keeps_line_breaks_and_odd_quotes(spark, scratch_dir):
@@ -556,3 +558,38 @@ def test_a_failed_replacement_keeps_the_old_table(spark):
     with pytest.raises(Exception, match="longer than 50"):
         DB.replace_table(spark.createDataFrame([(2020, 1, "A" * 51, 1)], schema), url, "t")
     assert [tuple(r) for r in DB.scan_table(spark, url, "t").collect()] == [(2020, 1, "AAA", 1)]
+
+
+def test_an_unpacked_archive_reads_as_its_entries(spark, scratch_dir):
+    import pathlib
+
+    from ledgerspark.sources.archive_folder import load_archive_folder
+
+    files = {  # made-up names and texts
+        "2020.QTR1/a b%20+(1).json": doc() + "\r\n", "2020.QTR1/empty.json": "", "2020.QTR1/.hidden.json": "x",
+        "2020.QTR1/_metadata": "y", "2019.QTR4/deep/er/ü.json": "ü\n", ".git/config": "z", "loose.txt": "text",
+    }
+    for path, text in files.items():
+        file = pathlib.Path(scratch_dir, "in", path)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(text.encode())
+    pathlib.Path(scratch_dir, "in", "2021.QTR1").mkdir()
+    folders = {"2020.QTR1", "2019.QTR4", "2019.QTR4/deep", "2019.QTR4/deep/er", ".git", "2021.QTR1"}
+    hidden = {"2020.QTR1/.hidden.json", "2020.QTR1/_metadata", ".git/config"}
+    rows = load_archive_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()
+    assert sorted((r.path, r.is_dir, r.length, r.content) for r in rows) == sorted(
+        [(f, True, 4096, None) for f in folders]
+        + [(p, False, len(t.encode()), None if p in hidden else t) for p, t in files.items()]
+    )
+    assert all(abs(r.modified.timestamp() - pathlib.Path(scratch_dir, "in", r.path).stat().st_mtime) < 1 for r in rows)
+
+
+@pytest.mark.parametrize("layout,stored", [("periods", {"periods"}), ("consolidated", {"catalog"}), ("both", {"periods", "catalog"})])
+def test_a_catalog_is_stored_in_the_chosen_layout(spark, dirty, scratch_dir, layout, stored):
+    import os
+
+    catalog = C.catalog_frame(dirty)
+    read = S.build_catalog(catalog, scratch_dir, layout=layout)
+    assert {n for n in os.listdir(scratch_dir) if not n.startswith(".")} == stored
+    assert sorted(map(tuple, read.collect()), key=str) == sorted(map(tuple, catalog.collect()), key=str)
+    assert S.build_is_complete(spark, scratch_dir, layout)
