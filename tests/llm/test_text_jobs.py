@@ -101,6 +101,16 @@ def test_repeated_lines(docs, texts, nothing):
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_with_many_words(spark):
+    paragraphs = [prose(k, 60, 60) for k in range(3)] + [prose(k, 30, 30) for k in range(3, 6)] + [prose(k, 20, 20) for k in range(6, 10)]
+    one, two, three, short = paragraphs[:1], paragraphs[3:5], paragraphs[6:9], paragraphs[8:]
+    rows = {1: [*one, "a", *two, "b", *three, "c", *short], 2: ["d", *one, "e"], 3: ["", *two, "f"], 4: [*three], 5: ["g", *short, "h"], 6: [two[1], "i", three[0]], 7: [*one, *one, "a"]}
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows.items()], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    kept = {2: ["d", "e"], 3: ["", "f"], 4: [], 7: []}
+    assert found == {i: ("\n".join(kept.get(i, lines)), len(lines) - len(kept.get(i, lines))) for i, lines in rows.items()}
+
+
 def test_repetition(docs, texts, nothing):
     found = {r.doc_id: r for r in repetition.repetition_rules(docs).collect()}
     for i, text in texts.items():
