@@ -7,10 +7,12 @@ on one with a probability equal to their weighted Jaccard similarity.  Samples a
 joined in bands; documents that agree on a band are candidates, and each candidate
 link is verified on the whole texts.
 
-Groups of copies can be huge, so no step lists pairs within a group.  Equal texts
-are merged first.  In each bucket every text is linked to two members only: the one
-that shares most buckets with others, which for edited copies is the text they
-derive from, and the one with the least id.
+Groups of copies can be huge, so pairs within a group aren't listed.  Equal texts are
+merged first.  In each bucket every text is then compared with two members: the one that
+shares most buckets with others, which for edited copies is the text they derive from,
+and the one with the least id.  Texts that are still apart from most of their bucket are
+compared with all of it that isn't in their group, so that every two members end up
+in one group or have been compared.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ FREQUENCY_BUCKETS = 1 << 16
 #: Part of a shingle's weight that depends on how rare it is.  Copies make their own
 #: shingles frequent; a larger part would push the members of large groups apart.
 RARITY_SHARE = 0.25
+#: Members of a bucket that are compared with all others in the second round; each further round has so many times more.
+HEADS = 8
+#: Buckets with more members are dealt out in parts of about so many.
+PART_MEMBERS = 1 << 12
 
 _HASH_BITS = 43
 _DRAWS = 1 << 16
@@ -142,19 +148,44 @@ def sketches(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     return source.mapInArrow(sketch, f"doc_id {kind}, digest binary, bands array<bigint>")
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of text ids that share a band, at most two per text and band."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``band``, ``key`` and ``id`` of the texts in each bucket that has several, its ``size``, and ``id`` as ``label``."""
     members = texts.select("id", F.posexplode("bands").alias("band", "key"))
     crowded = members.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(crowded, ["band", "key"]).checkpoint()
+    return members.join(crowded, ["band", "key"]).withColumn("label", F.col("id")).checkpoint()
+
+
+def first_heads(members: DataFrame) -> DataFrame:
+    """The two members of each bucket that all others are compared with at first."""
     shared = members.groupBy("id").agg(F.sum("size").alias("shared"))
     heads = members.join(shared, "id").groupBy("band", "key").agg(
-        F.max_by("id", F.struct("shared", -F.col("id"))).alias("hub"), F.min("id").alias("first")
+        F.max_by("id", F.struct("shared", "id")).alias("hub"), F.min("id").alias("first"), F.first("size").alias("size")
     )
-    linked = members.join(heads, ["band", "key"]).select("id", F.explode(F.array("hub", "first")).alias("head")).where("id <> head")
+    return heads.select("band", "key", "size", F.explode(F.array_distinct(F.array("hub", "first"))).alias("head")).withColumn("head_label", F.col("head"))
+
+
+def candidate_links(members: DataFrame, heads: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a head and a member of its bucket that have different labels."""
+    parts = F.floor(F.col("size") / PART_MEMBERS).cast("int")
+    dealt = members.select("band", "key", "id", "label", F.pmod(F.xxhash64("id"), parts + 1).cast("int").alias("part"))
+    everywhere = heads.select("band", "key", "head", "head_label", F.explode(F.sequence(F.lit(0), parts)).alias("part"))
+    linked = dealt.join(everywhere, ["band", "key", "part"]).where("label <> head_label")
     return linked.select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
 
 
+def open_buckets(members: DataFrame, heads: DataFrame, labels: DataFrame) -> DataFrame:
+    """What is left to compare: members with their new labels, without heads and buckets of one label.
+
+    ``main`` is the most frequent label of the bucket, and ``strays`` the number of members with others.
+    """
+    rest = members.select("band", "key", "id").join(heads.select("band", "key", F.col("head").alias("id")), ["band", "key", "id"], "left_anti")
+    rest = rest.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    buckets = rest.groupBy("band", "key", "label").agg(F.count("*").alias("n")).groupBy("band", "key").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("strays")
+    )
+    return rest.join(buckets.where("strays > 0"), ["band", "key"]).checkpoint()
+
+
 def _similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndarray:
     """For each row the larger of the weighted and the plain Jaccard similarity of two texts.
 
@@ -176,7 +207,7 @@ def _similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.nda
     return out
 
 
-def verified_links(docs: DataFrame, links: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def verified_links(texts: DataFrame, links: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The links whose whole texts are at least as similar as asked for."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +215,34 @@ def verified_links(docs: DataFrame, links: DataFrame, rarity: np.ndarray, simila
             alike = pa.array(_similarities(batch.column("left"), batch.column("right"), rarity) >= similarity)
             yield batch.select(["a", "b"]).filter(alike)
 
-    ids = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
     pairs = links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b"
     )
     return pairs.select("a", "b", "left", "right").mapInArrow(verify, links.schema)
 
 
+def similar_groups(docs: DataFrame, members: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """``id`` and ``label``, the least id of its group, of all texts that resemble another in one of their buckets.
+
+    Heads leave their bucket once they are compared with all members outside their group.
+    After the first round, members outside the largest group of the bucket are heads.
+    There are more in each round, so few rounds are needed, and few pairs that an
+    earlier round would have brought into one group are compared.
+    """
+    texts, heads, found, count = docs.select("doc_id", "text"), first_heads(members).checkpoint(), None, HEADS
+    while True:
+        texts = texts.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+        links = verified_links(texts, candidate_links(members, heads).checkpoint(), rarity, similarity).checkpoint()
+        found = links if found is None else found.union(links)
+        labels = connected_components(found)
+        members = open_buckets(members, heads, labels)
+        if members.isEmpty():
+            return labels
+        chosen = (F.col("label") != F.col("main")) & (F.pmod(F.xxhash64("id", "band"), F.col("strays")) < count)
+        heads = members.where(chosen).select("band", "key", "size", F.col("id").alias("head"), F.col("label").alias("head_label"))
+        count *= HEADS
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group_id``, the least ``doc_id`` of the near-duplicates it belongs to.
 
@@ -204,8 +255,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     rarity = shingle_rarity(docs)
     sketched = sketches(docs, rarity).checkpoint()
     texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    links = candidate_links(texts.where("id is not null")).checkpoint()
-    labels = connected_components(verified_links(docs, links, rarity, similarity))
+    labels = similar_groups(docs, shared_buckets(texts.where("id is not null")), rarity, similarity)
     groups = texts.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("group_id"))
     return sketched.select("doc_id", "digest").join(groups, "digest", "left").select("doc_id", "group_id")
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerspark.llm import (
@@ -62,6 +63,27 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_large_families_of_edited_texts_stay_together(spark):
+    # Every second text is only like the one before it, not like the text that all derive from.
+    original, family = prose(0, 150).split(), []
+    for k in range(300):
+        rng, words = random.Random(k), list(original)
+        places = rng.sample(range(5, 145, 6), 5)
+        for edits in (places[:3], places[3:]):
+            for place in edits:
+                words[place] = f"edit{k}"
+            family.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate([" ".join(original), *family])), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    rarity = near_duplicates.shingle_rarity(docs)
+    bands = {r.doc_id: r.bands for r in near_duplicates.sketches(docs, rarity).collect()}
+    pairs = [(i, j) for j in range(1, 601) for i in {0, j - 1} if any(x == y for x, y in zip(bands[i], bands[j], strict=True))]
+    sides = [pa.array([" ".join(original) if k == 0 else family[k - 1] for k in side]) for side in zip(*pairs, strict=True)]
+    alike = near_duplicates._similarities(*sides, rarity) >= near_duplicates.SIMILARITY
+    assert alike.sum() > 590
+    assert [pair for pair, found in zip(pairs, alike, strict=True) if found and groups[pair[0]] != groups[pair[1]]] == []
+
+
 def test_samples_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(3)
     agree = []
