@@ -24,7 +24,8 @@ CONTAINMENT = 0.8
 #: twenty bands of one minimum miss one notice in 27,000.
 BANDS = 20
 
-#: Notices by which works name their license: SPDX identifier and text.
+#: Notices by which works name their license: SPDX identifier and text.  File headers and full
+#: texts are known by a passage that no other license has, as they share most of their words.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -34,6 +35,21 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("GPL-2.0", "General Public License is intended to guarantee your freedom to share and change free software--to make sure"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
 )
 
 
@@ -79,18 +95,16 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     table = notice_table(docs.sparkSession, notices)
     known = [(r["license"], r["words"]) for r in table.collect()]
     anchors = {word: sorted({len(w) for _, w in known if word in rare_words(w)}) for _, words in known for word in rare_words(words)}
-    longest = max((len(words) for _, words in known), default=1)
     templates = table.withColumn("shingles", _shingles(F.col("words"), F.size("words"))).select(
         "license", "shingles", F.size("words").alias("template_length"), F.posexplode(_bands("shingles")).alias("template_band", "template_key")
     )
 
     words = docs.select("doc_id", normalised_words().alias("words")).select("doc_id", "words", F.posexplode("words").alias("at", "word"))
-    begin = F.greatest(F.lit(0), F.col("at") - 2 * longest)
-    near = words.where(F.col("word").isin(list(anchors))).select(
-        "doc_id", "at", "word", begin.alias("begin"), F.slice("words", begin + 1, 4 * longest).alias("near")
-    )
     sizes = reduce(lambda other, word: F.when(F.col("word") == word, F.array(*map(F.lit, anchors[word]))).otherwise(other), anchors, F.array().cast("array<int>"))
-    near = near.withColumn("length", F.explode(sizes)).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int"))
+    near = words.where(F.col("word").isin(list(anchors))).withColumn("length", F.explode(sizes))
+    near = near.withColumn("begin", F.greatest(F.lit(0), F.col("at") - 2 * F.col("length"))).select(
+        "doc_id", "at", "length", "begin", F.slice("words", F.col("begin") + 1, 4 * F.col("length")).alias("near")
+    ).withColumn("step", F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int"))
     # Windows start at multiples of the step and are a step longer than the notice, so one holds it whole.
     first = F.greatest(F.lit(0), F.floor((F.col("at") - F.col("length") - F.col("step") + 1) / F.col("step"))).cast("int")
     starts = F.transform(F.sequence(first, F.floor(F.col("at") / F.col("step")).cast("int")), lambda k: k * F.col("step"))

@@ -194,6 +194,24 @@ def test_licenses(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_license_headers_and_full_texts(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
+        "GPL-2.0": header.format("", "2"), "GPL-3.0": header.format("", "3"), "AGPL-3.0": header.format("Affero ", "3"),
+        "LGPL-2.1": header.format("Lesser ", "2.1"), "LGPL-3.0": header.format("Lesser ", "3"),
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-4.0": creative.format(""), "CC-BY-SA-4.0": creative.format("-ShareAlike"), "CC-BY-NC-4.0": creative.format("-NonCommercial"),
+    }
+    docs = spark.createDataFrame([(name, f"{prose(1, 90)} {text} {prose(2, 90)}") for name, text in texts.items()], "doc_id string, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.license_notices(docs).collect()) == sorted((name, name) for name in texts)
+
+
 def test_targets_and_mix(spark, docs, nothing):
     assert mixing.source_targets([100, 100, 100]).tolist() == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.source_targets([10, 0, 1000]).tolist() == pytest.approx([20, 0, 1495])
