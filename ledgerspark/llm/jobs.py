@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
 from . import decontamination as bench
+from . import hard_negatives as hard
 from . import licenses, lm_selection, main_text, mixing
 from . import near_duplicates as near
 from . import repeated_lines as lines
 from . import repeated_passages as passages
-from . import repetition, toxicity
+from . import repetition, simhash, toxicity, whitening
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +70,32 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitened components of each embedding, one row for each.
+
+    Embeddings count in steps of 1/64 from one million up, so that sums are whole numbers.
+    """
+    vector = whitening.fixed_point("embedding", steps=64, offset=1_000_000)
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", vector.alias("vector")))
+    by_component = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of"))
+    return by_component.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error"
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the component of documents with similar ones."""
+    found = simhash.similar_documents(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Every seventh embedding has the next label, as an example of labels that disagree with the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), hard.whole_steps("embedding", 256).alias("vector"))
+    return hard.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
