@@ -14,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two id columns, ``a`` and ``b``.  Every id starts with its own
     label; each round takes the least label among its neighbours and then the
     label of that label, which halves long chains.  Labels only fall, so the loop
-    ends when a round changes none.  Rounds are checkpointed.  Returns ``id`` and
+    ends when a round changes none.  Rounds are checkpointed, and their tables are merged, as
+    tables broadcast in every round would pile up in the driver.  Returns ``id`` and
     ``label``; ids without a link aren't listed.
     """
     checkpoint_root(links.sparkSession)
@@ -22,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
     while True:
         near = (
-            both.join(labels.select(F.col("id").alias("b"), "label"), "b")
+            both.join(labels.select(F.col("id").alias("b"), "label").hint("merge"), "b")
             .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near"))
         )
-        lower = labels.join(near, "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        lower = labels.join(near.hint("merge"), "id").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = lower.select(F.col("id").alias("label"), F.col("label").alias("further"))
-        moved = lower.join(jump, "label", "left").select(
+        moved = lower.join(jump.hint("merge"), "label", "left").select(
             "id", "old", F.least("label", F.coalesce("further", "label")).alias("label")
         ).checkpoint()
         labels = moved.select("id", "label")

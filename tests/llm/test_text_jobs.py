@@ -84,6 +84,53 @@ def test_large_families_of_edited_texts_stay_together(spark):
     assert [pair for pair, found in zip(pairs, alike, strict=True) if found and groups[pair[0]] != groups[pair[1]]] == []
 
 
+def shingles_of(text):
+    words = words_of(text)
+    return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_texts_from_one_template_are_hardly_compared(spark):
+    template, texts = prose(0, 200).split(), []
+    for k in range(500):
+        rng, words = random.Random(k), list(template)
+        for place in rng.sample(range(5, 195, 5), 9):
+            words[place] = f"edit{k}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(k, k, text) for k, text in enumerate(texts)], "id long, label long, text string")
+    rarity = near_duplicates.shingle_rarity(docs)
+    links = near_duplicates.rare_links(near_duplicates.rare_shingles(docs, rarity, 0.8), 0.8)
+    assert links.count() < 500
+    groups = near_duplicates.near_duplicate_groups(docs.withColumnRenamed("id", "doc_id"))
+    assert groups.where("doc_id = group_id").count() == 500
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rng, texts = random.Random(9), []
+    for k in range(60):
+        texts.append(prose(k, rng.randint(40, 200)))
+        for _ in range(4):
+            words = texts[-1].split()
+            for _ in range(rng.randint(0, 3)):
+                words[rng.randrange(len(words))] = rng.choice(WORDS)
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    sets = [shingles_of(text) for text in texts]
+    alike = [(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(alike) > 300 and sum(groups[i] == groups[j] for i, j in alike) >= 0.99 * len(alike)
+    assert all(i // 5 == group // 5 for i, group in groups.items())
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two, three = prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(1, one), (1, two), (5, two + " end"), (None, one + " end"), (None, three), (None, three), (None, None), (7, ""), (8, three + " x"), (None, prose(4, 50)), (None, prose(4, 50) + " y")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, digest string, group_id int")
+    found = sorted((r.doc_id or 0, r.group_id or 0) for r in near_duplicates.near_duplicate_groups(docs).collect())
+    assert found == [(0, 0), (0, 0), (0, 1), (0, 7), (0, 8), (0, 8), (1, 1), (1, 1), (5, 1), (7, 7), (8, 8)]
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:20]) for r in kept) == sorted([(1, one[:20]), (1, two[:20]), (7, ""), (8, three[:20]), (0, prose(4, 50)[:20])])
+
+
 def test_samples_agree_as_often_as_texts_are_alike():
     rng = np.random.default_rng(3)
     agree = []
