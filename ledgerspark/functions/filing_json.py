@@ -20,8 +20,8 @@ Three concerns are handled here, all as JVM-side expressions:
   the ``num:`` prefix, so the text survives exactly and the field's JSON type
   stays known.  Objects and arrays in item fields get the ``nest:`` prefix so
   they read as null.  In header fields an object or array reads as its JSON
-  text, which starts with ``{`` or ``[``; only for such rare texts is the raw
-  document checked for that key holding one, which then reads as null.
+  text, which starts with ``{`` or ``[``; only for such rare texts is the field
+  read again as an object or array, and null if it is one.
 * **Declared schema.** Documents are parsed with one declared schema, never
   inferred, so an empty or malformed statement cannot change column types.
 """
@@ -43,7 +43,6 @@ NESTED_PREFIX = "nest:"
 # Each pattern starts with the quoted key, a literal the regex engine can skip
 # ahead to, which is far cheaper than trying an alternation at every quote.
 _SCALAR_VALUE_REGEX = r'"{key}"(\s*:\s*)(-?[0-9][0-9.eE+\-]*|true|false)'
-_NESTED_VALUE_REGEX = r'"{key}"\s*:\s*[\[{{]'
 _NESTED_TAG_REGEX = r'"{key}"(\s*:\s*)(?=[\[{{])'
 
 # Strict JSON reading: no single quotes, comments or other extensions.
@@ -143,13 +142,16 @@ def parse_filing(text: str | Column, schema: T.StructType = FILING_READ_SCHEMA)
 def _unless_nested(value: Column, name: str, text: str | Column) -> Column:
     """``value`` unless it is the JSON text of an object or array.
 
-    A string field holding an object or array reads as that JSON text; the
-    raw document is searched for the key holding one only when the text
-    starts like one, which genuine strings almost never do.
+    A string field holding an object or array reads as that JSON text.  A text that
+    starts like one, which genuine strings almost never do, is told apart by reading the
+    top-level field as one: that fails for a string.
     """
-    suspect = value.startswith("{") | value.startswith("[")
-    nested = _col(text).rlike(_NESTED_VALUE_REGEX.format(key=name))
-    return F.when(suspect & nested, F.lit(None).cast("string")).otherwise(value)
+
+    def holds(kind: str) -> Column:
+        return F.from_json(_col(text), f"{name} {kind}", JSON_OPTIONS).getField(name).isNotNull()
+
+    nested = F.when(value.startswith("["), holds("array<string>")).when(value.startswith("{"), holds("map<string,string>"))
+    return F.when(~F.coalesce(nested, F.lit(False)), value)
 
 
 def scalar_text(parsed: Column, name: str, text: str | Column = "content") -> Column:
@@ -169,6 +171,17 @@ def header_text(name: str, text: str | Column = "content") -> Column:
     return F.from_json(_col(text), f"{name} string", JSON_OPTIONS).getField(name)
 
 
+def header_string(name: str, text: str | Column = "content") -> Column:
+    """A top-level field outside the parsed header, when it is a JSON string, else null."""
+    value = _unless_nested(header_text(name, text), name, text)
+
+    def holds(kind: str) -> Column:
+        return F.from_json(_col(text), f"{name} {kind}", JSON_OPTIONS).getField(name).isNotNull()
+
+    written_plain = value.rlike(r"^(-?[0-9][0-9.eE+\-]*|true|false)$") & (holds("double") | holds("boolean"))
+    return F.when(~F.coalesce(written_plain, F.lit(False)), value)
+
+
 def item_text(element: Column, name: str) -> Column:
     """An item field as text; objects and arrays were tagged away before
     parsing, so this needs nothing but the element itself."""

@@ -18,6 +18,8 @@ from .ordinals import ordinals_within_groups
 
 CATALOG_COLUMNS = ["json_id", "ticker", "year", "quarter", "location"]
 STORED_PREFIX = "../archive/"
+#: Estimates from sketches of 2 ** 14 hashes are off by 1 % of the tickers of both periods or less, as a rule.
+SKETCH_LOG_ENTRIES = 14
 
 
 def catalog_rows(entries: DataFrame) -> DataFrame:
@@ -145,6 +147,27 @@ def approx_distinct_tickers_by_period(catalog: DataFrame, rsd: float = 0.01) ->
     )
 
 
+def ticker_sketches(catalog: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """One theta sketch of each period's tickers; it keeps ``2 ** log_entries`` hashes at most, however many tickers there are."""
+    named = catalog.where(F.col("ticker").isNotNull())
+    return named.groupBy("year", "quarter").agg(F.theta_sketch_agg("ticker", log_entries).alias("tickers"))
+
+
+def shared_tickers(sketches: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """Estimated tickers that any two periods ``shared``, and that ``either`` has, from their sketches alone.
+
+    Periods are few (one per quarter), so one task can number them.
+    """
+    numbered = sketches.withColumn("number", F.row_number().over(Window.orderBy("year", "quarter"))).withColumn("last", F.count(F.lit(1)).over(Window.partitionBy()))
+    earlier = numbered.where("number < last").withColumn("number", F.explode(F.sequence(F.col("number") + 1, "last")))
+    later = numbered.select("number", F.col("year").alias("later_year"), F.col("quarter").alias("later_quarter"), F.col("tickers").alias("later_tickers"))
+    return earlier.join(later, "number").select(
+        "year", "quarter", "later_year", "later_quarter",
+        F.theta_sketch_estimate(F.theta_intersection("tickers", "later_tickers")).cast("double").alias("shared"),
+        F.theta_sketch_estimate(F.theta_union("tickers", "later_tickers", log_entries)).cast("double").alias("either"),
+    )
+
+
 def latest_filing_per_ticker(catalog: DataFrame) -> DataFrame:
     """Each ticker's catalog row with the greatest (year, quarter, location),
     and the number of periods it filed in."""

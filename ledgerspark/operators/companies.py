@@ -9,15 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.partitioning import checkpoint_root
 from .identity import filer_of
 from .ordinals import ordinals_within_groups
 
 REVENUE, INCOME = "acct_RevenueTotal", "acct_NetIncome"
 ASSETS, LIABILITIES, EQUITY = "acct_AssetsTotal", "acct_LiabilitiesTotal", "acct_EquityTotal"
 
+FACT = ["filer", "end_date", "statement", "concept"]
 _FILING_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def filed_amounts(numeric: DataFrame) -> DataFrame:
+    """Each fact's amount at each time it was filed; of several at once the greatest counts."""
+    time = F.when(F.col("filed").rlike(_FILING_TIME), F.concat("filed", F.lit("Z")).try_cast("timestamp"))
+    filed = numeric.select(filer_of().alias("filer"), *FACT[1:], "amount", time.alias("valid_from")).dropna()
+    return filed.groupBy(*FACT, "valid_from").agg(F.max("amount").alias("amount"))
+
+
 def fact_versions(numeric: DataFrame) -> DataFrame:
     """Every version of each reported amount and the time in which it was the latest known.
 
@@ -25,15 +34,11 @@ def fact_versions(numeric: DataFrame) -> DataFrame:
     is one filer's concept in one statement and period.  Amounts filed again unchanged
     start no version; of several filed at once the greatest counts.
     """
-    time = F.when(F.col("filed").rlike(_FILING_TIME), F.concat("filed", F.lit("Z")).try_cast("timestamp"))
-    fact = ["filer", "end_date", "statement", "concept"]
-    filed = numeric.select(filer_of().alias("filer"), *fact[1:], "amount", time.alias("valid_from")).dropna()
-    amounts = filed.groupBy(*fact, "valid_from").agg(F.max("amount").alias("amount"))
-    in_time = Window.partitionBy(*fact).orderBy("valid_from")
-    changed = amounts.withColumn("before", F.lag("amount").over(in_time)).where(
+    in_time = Window.partitionBy(*FACT).orderBy("valid_from")
+    changed = filed_amounts(numeric).withColumn("before", F.lag("amount").over(in_time)).where(
         F.col("before").isNull() | (F.col("before") != F.col("amount"))
     )
-    return changed.select(*fact, "amount", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
+    return changed.select(*FACT, "amount", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
 def trailing_year_amounts(numeric: DataFrame) -> DataFrame:
@@ -127,3 +132,34 @@ def concept_units_by_filer(items: DataFrame) -> DataFrame:
         "filer", "concept", "units", "switches",
         F.col("last.year").alias("switch_year"), F.col("last.quarter").alias("switch_quarter"),
     )
+
+
+def facts_as_of(numeric: DataFrame) -> DataFrame:
+    """What was known about each company at the end of each day on which it filed.
+
+    ``numeric`` carries ``end_date`` and ``filed`` (see ``fact_versions``).  Each concept that the
+    company had filed by then has the amount of the latest period, in its latest version.  ``carried`` tells that
+    the day's filings don't hold it.
+
+    A company's filing days are numbered, so an amount is repeated for just the days until the next
+    one is filed, and no day is compared with amounts of others.
+    """
+    checkpoint_root(numeric.sparkSession)
+    series, latest = ["filer", "statement", "concept"], F.struct("end_date", "valid_from", "amount")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("valid_from") / 86_400).cast("int"))
+    filed = filed_amounts(numeric).withColumn("day", utc_day)
+    per_day = filed.groupBy(*series, "day").agg(F.max(latest).alias("latest")).checkpoint()
+    by_day = Window.partitionBy("filer").orderBy("day")
+    days = per_day.select("filer", "day").distinct().select("filer", "day", F.row_number().over(by_day).alias("number")).checkpoint()
+    last = days.groupBy("filer").agg(F.max("number").alias("last"))
+    in_time = Window.partitionBy(*series).orderBy("number")
+    known = per_day.join(days, ["filer", "day"]).join(last, "filer").select(
+        *series, "number", F.max("latest").over(in_time).alias("known"), (F.lead("number", 1).over(in_time) - 1).alias("until"), "last", "latest"
+    )
+    spread = known.select(
+        *series, "known.end_date", "known.amount", F.col("number").alias("since"), (F.col("latest.end_date") < F.col("known.end_date")).alias("older"),
+        F.explode(F.sequence("number", F.coalesce("until", "last"))).alias("number"),
+    )
+    return spread.join(days, ["filer", "number"]).select(
+        "filer", "day", "statement", "concept", "end_date", "amount", (F.col("older") | (F.col("number") > F.col("since"))).alias("carried")
+    )

@@ -109,8 +109,11 @@ def flatten_statements(entries: DataFrame, statements: tuple[str, ...] = J.STATE
         by_key = F.sort_array(F.transform(items, lambda e: F.struct(*[e.getField(c).alias(c) for c in order])))
         docs = docs.select(*columns, by_key.alias("items"))
         columns, items, marks = ["location", "symbol", *extra], _marked(F.col("items"), first_of), ["first", "last"]
-    rows = docs.select(*columns, F.explode(items).alias("item"))
-    return rows.select(
+    # Columns that are selected beside a generator are computed for each item, so they come before it.
+    # A plain explode would also add a filter on the items' number, which parses each document
+    # several times before it is parsed for good.
+    rows = docs.select(*columns, items.alias("items")).select("location", "symbol", *extra, F.explode_outer("items").alias("item"))
+    return rows.where("item is not null").select(
         "location", "symbol", *[F.col("item").getField(c).alias(c) for c in LINE_ITEM_COLUMNS[2:] + marks], *extra
     )
 

@@ -390,3 +390,10 @@ SELECT filer, old_ticker, ticker AS new_ticker,
        CAST(old_last_q // 4 AS INTEGER) AS old_last_year, CAST(old_last_q % 4 + 1 AS INTEGER) AS old_last_quarter,
        CAST(first_q // 4 AS INTEGER) AS new_first_year, CAST(first_q % 4 + 1 AS INTEGER) AS new_first_quarter
 FROM o WHERE old_ticker IS NOT NULL"""
+
+
+def shared_tickers_between_periods(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store a sketch of each period's tickers and compare all periods by their sketches."""
+    out = out or scratch_path(spark, "ticker-sketches")
+    C.ticker_sketches(C.catalog_rows(archive_entries(spark, tables_dir))).write.mode("overwrite").parquet(out)
+    return C.shared_tickers(spark.read.parquet(out))

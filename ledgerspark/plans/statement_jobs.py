@@ -12,6 +12,7 @@ from ..functions import filing_json as J
 from ..functions.values import report_date, report_year
 from ..operators import line_items as L
 from ..operators import statements as ST
+from ..operators.document_shape import document_shape as shape_of_documents
 from ..sources.filings import readable_filings, scan_filings
 from .partitioning import scratch_path
 from .reference_sql import ITEMS_CTE, PARSED_CTE
@@ -458,6 +459,11 @@ SELECT p.amended AS location, p.original AS original_location, p.symbol, p.end_d
 FROM p LEFT JOIN s ON s.amended = p.amended"""
 
 
+def document_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and type that occurs in each period's filings, to notice changes of format."""
+    return shape_of_documents(archive_entries(spark, tables_dir))
+
+
 def concept_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each period's readable filings reporting each concept."""
     return L.concept_coverage_by_period(ST.flatten_statements(

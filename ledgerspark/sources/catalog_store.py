@@ -30,6 +30,8 @@ CATALOG_SCHEMA = T.StructType([
 ])
 CATALOG_COLUMNS = [f.name for f in CATALOG_SCHEMA.fields]
 PERIOD_MARKER = "_PERIOD_COMPLETE"
+#: Catalog rows of a period that go into one file.
+ROWS_PER_FILE = 1_000_000
 
 
 def periods_path(root: str) -> str:
@@ -69,10 +71,13 @@ def write_period_catalogs(catalog: DataFrame, root: str,
     ``written`` names the periods ``catalog`` holds when it is a part of the
     store; only those are replaced.  Otherwise ``catalog`` is the whole store,
     and periods that it doesn't hold are gone afterwards.
+
+    A period has one file for each ``ROWS_PER_FILE`` rows, however many tasks catalog the archive.
     """
     spark = catalog.sparkSession
     (
         catalog.select(*CATALOG_COLUMNS)
+        .repartition("year", "quarter", F.floor(F.col("json_id") / ROWS_PER_FILE))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if written is None else "dynamic")
         .partitionBy("year", "quarter")

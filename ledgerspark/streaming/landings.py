@@ -12,7 +12,9 @@ makes a restart neither lose nor repeat rows:
   keyed state (no watermark, so late files still update their key) and write
   every micro-batch's updated keys to an epoch-numbered folder; a batch that
   is retried rewrites its own folder, and readers take each key's newest
-  (or best) value across epochs.
+  (or best) value across epochs;
+* ``stream_amendments`` joins the stream with itself and appends each pair when its second
+  file has landed.  Watermarks let it forget filings whose partner can't land in time any more.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import filing_json as J
+from ..functions.values import report_date
+from ..operators.identity import filer_of
 from ..operators.statements import flatten_statements
 from ..sources.archive import ARCHIVE_SCHEMA, filing_files
-from ..sources.filings import parsed_filings
+from ..sources.filings import parsed_filings, readable_filings
 
 _DAY_MICROS = 86_400_000_000
 
@@ -152,3 +156,37 @@ def read_first_filing_per_period(spark: SparkSession, out_dir: str) -> DataFrame
     best = epochs.groupBy("ticker", "year", "quarter").agg(F.min("first").alias("first"))
     return best.select("ticker", "year", "quarter", F.col("first.location").alias("location"),
                        F.col("first.modified").alias("landed"))
+
+
+def stream_amendments(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, days: int = 400,
+                      late: str = "1 day", available_now: bool = True, state_partitions: int | None = None):
+    """Pair each amended filing with the original, whichever lands first.
+
+    Both are of one filer, period end and form (an amendment's ends with ``/A``), and land at most
+    ``days`` apart.  An amendment with several originals, such as copies, has a pair with each.
+    Files are expected by landing time; one that comes more than ``late`` after newer ones may be missed.
+    """
+
+    def landed(name: str, amended: bool):
+        # Each side reads the landing folder on its own, as a stream can't be joined with itself by column.
+        docs = readable_filings(archive_stream(spark, landing_dir), header_only=True)
+        filings = docs.select(
+            F.col("location").alias(name), filer_of().alias(f"{name}_filer"), report_date(J.scalar_text(F.col("doc"), "endDate")).alias(f"{name}_end"),
+            J.header_string("form").alias(f"{name}_form"), F.col("modified").alias(f"{name}_at"),
+        ).withWatermark(f"{name}_at", late)
+        return filings.where(F.col(f"{name}_form").endswith("/A") == amended)
+
+    amendments = landed("amendment", True).withColumn("amendment_form", F.regexp_replace("amendment_form", r"/A\z", ""))
+    apart = F.make_dt_interval(F.lit(days))
+    same = [F.col(f"amendment_{c}") == F.col(f"original_{c}") for c in ("filer", "end", "form")]
+    near = F.col("original_at").between(F.col("amendment_at") - apart, F.col("amendment_at") + apart)
+    pairs = amendments.join(landed("original", False), same[0] & same[1] & same[2] & near).select(
+        "amendment", "original", F.col("amendment_filer").alias("filer"), F.col("amendment_end").alias("end_date"),
+        F.greatest("amendment_at", "original_at").alias("paired_at"),
+    )
+    writer = pairs.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    query = _start_with_state_partitions(writer, spark, state_partitions)
+    if available_now:
+        _run(query)
+    return query

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("archive_entries", "catalog_snapshot", "catalog_csv", "summary_archive", "archive_update")
+TABLES = ("archive_entries", "catalog_snapshot", "catalog_csv", "summary_archive", "archive_update", "annual_reports")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -215,6 +215,13 @@ def test_build_catalog_skips_when_complete_and_rebuilds_when_interrupted(spark,
     assert rebuilt.count() == n
 
 
+def test_each_period_is_stored_in_few_files(spark, scratch_dir):
+    rows = archive(spark, [entry(f"201{year}.QTR{quarter}/{k}.json", doc()) for year in range(3) for quarter in (1, 2) for k in range(20)])
+    S.write_period_catalogs(C.catalog_frame(rows.repartition(12)), scratch_dir)
+    stored = spark.read.parquet(S.periods_path(scratch_dir))
+    assert len(stored.inputFiles()) == 6 and stored.count() == 120
+
+
 def test_merge_replaces_store_with_fresh_catalog(spark, dirty, scratch_dir):
     from ledgerspark.operators.merge import merge_into_store
     from ledgerspark.sources.versions import read_version
@@ -593,3 +600,14 @@ def test_a_catalog_is_stored_in_the_chosen_layout(spark, dirty, scratch_dir, lay
     assert {n for n in os.listdir(scratch_dir) if not n.startswith(".")} == stored
     assert sorted(map(tuple, read.collect()), key=str) == sorted(map(tuple, catalog.collect()), key=str)
     assert S.build_is_complete(spark, scratch_dir, layout)
+
+
+def test_bracketed_headers_beside_nested_fields_of_the_same_name(spark):
+    documents = [
+        '{"symbol": "[B]", "year": "{2019}", "endDate": "[2019-12-31]", "x": {"symbol": {"a": 1}, "year": [2], "endDate": {}}}',
+        '{"symbol": ["B"], "year": {"y": 2019}, "endDate": [], "x": {"symbol": "[B]"}}',
+    ]
+    rows = archive(spark, [entry(f"2020.QTR1/{k}.json", text) for k, text in enumerate(documents)])
+    assert {r.location[-6]: r.ticker for r in extract_tickers(rows).collect()} == {"0": "[B]", "1": None}
+    found = {r.location[-6]: (r.symbol, r.year, r.endDate) for r in scan_filings(rows).collect()}
+    assert found == {"0": ("[B]", "{2019}", "[2019-12-31]"), "1": (None, None, None)}
