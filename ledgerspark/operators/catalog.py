@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import first_segment, period_quarter, period_year
+from ..sources import catalog_store as S
 from ..sources.archive import filing_files
 from ..sources.filings import extract_tickers, extract_tickers_with_period
 from .ordinals import ordinals_within_groups
@@ -109,10 +110,34 @@ def entries_of_periods(entries: DataFrame, descending: bool = True, skip: int =
     """
     periods = filing_files(entries).select("year", "quarter").distinct()
     order = [F.col("year").desc(), F.col("quarter").desc()] if descending else [F.col("year"), F.col("quarter")]
-    chosen = periods.orderBy(*order).offset(skip).limit(take)
+    return within_periods(entries, periods.orderBy(*order).offset(skip).limit(take))
+
+
+def within_periods(entries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Archive entries in the folders of ``periods``, a table of ``year`` and ``quarter`` with one row a quarter at most."""
     folder = first_segment("path")
-    inside = (period_year(folder) == chosen["year"]) & (period_quarter(folder) == chosen["quarter"])
-    return entries.join(F.broadcast(chosen), inside, "left_semi")
+    inside = (period_year(folder) == periods["year"]) & (period_quarter(folder) == periods["quarter"])
+    return entries.join(F.broadcast(periods), inside, "left_semi")
+
+
+def resume_catalog_build(entries: DataFrame, root: str) -> DataFrame:
+    """Finish an interrupted build of the archive's catalog at ``root``, and read it back.
+
+    Only periods without a completion marker are parsed and written.  The consolidated catalog comes
+    last, and its ``_SUCCESS`` marks the whole build complete.  Resuming a finished build changes nothing.
+    """
+    spark = entries.sparkSession
+    if not S.build_is_complete(spark, root):
+        # Periods are few (one per quarter), so their lists are small.
+        current = sorted((r.year, r.quarter) for r in filing_files(entries).select("year", "quarter").distinct().collect())
+        todo = sorted(set(current) - set(S.completed_periods(spark, root)))
+        if todo:
+            unfinished = within_periods(entries, spark.createDataFrame(todo, "year int, quarter int"))
+            S.write_period_catalogs(catalog_frame(unfinished), root, todo)
+        listed = F.broadcast(spark.createDataFrame(current, "year int, quarter int"))
+        stored = S.read_catalog(spark, S.periods_path(root)).join(listed, ["year", "quarter"], "left_semi")
+        S.write_catalog(stored, S.consolidated_path(root))
+    return S.read_catalog(spark, S.consolidated_path(root))
 
 
 def union_catalogs(stored: DataFrame, built: DataFrame) -> DataFrame:

@@ -146,23 +146,3 @@ def completed_periods(spark: SparkSession, root: str) -> list[tuple[int, int]]:
                 if fs.exists(spark, f"{period_folder(root, year, quarter)}/{PERIOD_MARKER}"):
                     done.append((year, quarter))
     return sorted(done)
-
-
-def resume_catalog_build(catalog: DataFrame, root: str) -> DataFrame:
-    """Finish an interrupted build: rewrite only periods without a completion
-    marker, then write the consolidated catalog, whose ``_SUCCESS`` marks the
-    whole build complete.  Rerunning a finished build changes nothing."""
-    spark = catalog.sparkSession
-    if build_is_complete(spark, root):
-        return read_catalog(spark, consolidated_path(root))
-    # Periods are few (one per quarter), so their lists are small driver-side sets.
-    current = sorted((r.year, r.quarter) for r in catalog.select("year", "quarter").distinct().collect())
-    done = set(completed_periods(spark, root))
-    todo = [p for p in current if p not in done]
-    if todo:
-        todo_df = spark.createDataFrame(todo, "year int, quarter int")
-        write_period_catalogs(catalog.join(F.broadcast(todo_df), ["year", "quarter"], "left_semi"), root, todo)
-    current_df = spark.createDataFrame(current, "year int, quarter int")
-    stored = read_catalog(spark, periods_path(root)).join(F.broadcast(current_df), ["year", "quarter"], "left_semi")
-    write_catalog(stored, consolidated_path(root))
-    return read_catalog(spark, consolidated_path(root))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import bisect
-from collections import defaultdict
+import glob
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark.operators.refresh import refresh_line_items
 from ledgerspark.operators.statements import flatten_statements
 from ledgerspark.plans import company_jobs as COJ
+from ledgerspark.plans.statement_jobs import FLATTEN_STATEMENTS_SQL
 from ledgerspark.plans.tables import archive_entries
 from ledgerspark.sources import versions as V
 
@@ -52,3 +55,23 @@ def test_percentiles_are_shares_of_smaller_values(spark):
     for r in rows:
         values = groups[r.ratio, r.year, (r.month + 2) // 3]
         assert r.percentile == pytest.approx(bisect.bisect_left(values, r.value) / len(values))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookups_in_clustered_items_open_few_files(spark, scale, scratch_dir):
+    rows = COJ.clustered_line_items(spark, tables(scale), out=f"{scratch_dir}/items").collect()
+    assert_same_bag(spark.read.parquet(f"{scratch_dir}/items"), tables(scale), FLATTEN_STATEMENTS_SQL)
+    found = {(r.by, r.value): (r.items, r.files) for r in rows}
+    files, counts, enclosing = [], Counter(), Counter()
+    for path in glob.glob(f"{scratch_dir}/items/*.parquet"):
+        files.append(pq.read_table(path, columns=["symbol", "concept"]).to_pydict())
+        counts.update((by, value) for by, values in files[-1].items() for value in values if value is not None)
+    assert len(files) == 64 and len(found) == len(rows)
+    for by, value in counts:
+        for columns in files:
+            known = [v.encode() for v in columns[by] if v is not None]
+            enclosing[by, value] += bool(known) and min(known) <= value.encode() <= max(known)
+    assert found == {key: (n, enclosing[key]) for key, n in counts.items()}
+    for by in ("symbol", "concept"):
+        opened = [r.files for r in rows if r.by == by]
+        assert sum(opened) / len(opened) <= 64 / 3

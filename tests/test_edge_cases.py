@@ -399,7 +399,8 @@ def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):
         rows.append(entry(f"2021.QTR{q}", is_dir=True))
         for i in range(3):
             rows.append(entry(f"2021.QTR{q}/{q}{i}.json", doc(symbol=f"T{i}")))
-    cat = C.catalog_frame(archive(spark, rows))
+    entries = archive(spark, rows)
+    cat = C.catalog_frame(entries)
     root = f"{scratch_dir}/store"
     S.write_period_catalogs(cat.where("quarter <= 2"), root)
     done_dir = S.period_folder(root, 2021, 1)
@@ -409,14 +410,24 @@ def test_resume_rewrites_only_incomplete_periods(spark, scratch_dir):
         S.periods_path(root)
     )
     assert S.completed_periods(spark, root) == [(2021, 1), (2021, 2)]
-    resumed = sorted(tuple(r) for r in S.resume_catalog_build(cat, root).collect())
+    # A finished period isn't parsed again, so changes of its documents don't show.
+    changed = archive(spark, [r if r[0][8] != "1" or r[1] else entry(r[0], doc(symbol="LATER")) for r in rows])
+    resumed = sorted(tuple(r) for r in C.resume_catalog_build(changed, root).collect())
     assert resumed == sorted(tuple(r) for r in cat.collect())
     assert {f: os.path.getmtime(os.path.join(done_dir, f)) for f in os.listdir(done_dir)} == before
     assert S.completed_periods(spark, root) == [(2021, q) for q in range(1, 5)]
-    again = sorted(tuple(r) for r in S.resume_catalog_build(cat, root).collect())
+    again = sorted(tuple(r) for r in C.resume_catalog_build(changed, root).collect())
     assert again == resumed
 
 
+def test_only_unfinished_periods_are_parsed(spark, scratch_dir):
+    entries = archive(spark, [entry("2021.QTR1/1.json", doc())])
+    periods = spark.createDataFrame([(2021, 2)], "year int, quarter int")
+    plan = extract_tickers(C.within_periods(entries, periods))._jdf.queryExecution().optimizedPlan().toString()
+    # The join that drops other periods lies below the parse.
+    assert plan.index("from_json") < plan.index("Join LeftSemi") < plan.index("LogicalRDD")
+
+
 def test_identity_groups_follow_a_long_rename_chain(spark):
     from ledgerspark.operators.identity import filer_identity_groups
 

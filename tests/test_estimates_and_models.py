@@ -25,6 +25,18 @@ def test_approx_distinct_tickers_within_five_percent(spark, scale):
         assert abs(got[k][0] - t) <= 0.05 * t
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_shared_tickers_within_five_percent_of_either(spark, scale):
+    got = {tuple(r)[:4]: (r.shared, r.either) for r in CJ.shared_tickers_between_periods(spark, tables(scale)).collect()}
+    sql = "WITH " + CATALOG_CTE + """
+      SELECT year, quarter, list(DISTINCT ticker) AS t FROM catalog WHERE ticker IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    periods = [(y, q, set(t)) for y, q, t in duck(tables(scale)).sql(sql).fetchall()]
+    exact = {(*a[:2], *b[:2]): (len(a[2] & b[2]), len(a[2] | b[2])) for k, a in enumerate(periods) for b in periods[k + 1 :]}
+    assert got.keys() == exact.keys()
+    for pair, (shared, either) in exact.items():
+        assert abs(got[pair][0] - shared) <= 0.05 * either and abs(got[pair][1] - either) <= 0.05 * either
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_approx_quantiles_within_rank_bound(spark, scale):
     got = {r.concept: r for r in SJ.approx_concept_value_quantiles(spark, tables(scale)).collect()}

@@ -72,3 +72,29 @@ def test_stream_first_filing_per_period_prefers_earliest_then_smallest(spark, sc
     assert got[("AAA", 2020, 1)] == "2020.QTR1/0000000001-20-0.json"
     assert got[("BBB", 2020, 1)] == "2020.QTR1/0000000002-20-2.json"
     assert len(got) == 3
+
+
+def _filing(path, landed, form="10-K", end="2019-12-31"):
+    text = json.dumps({"symbol": "AAA", "endDate": end, "form": form, "data": {}})
+    return (path, False, len(text), landed, text)
+
+
+def test_amendments_are_paired_whichever_file_lands_first(spark, scratch_dir):
+    a, b = "2020.QTR1/0000000001-20-", "2020.QTR1/0000000002-20-"
+    waves = [
+        [_filing(a + "1.json", D(2020, 2, 1)), _filing(b + "2.json", D(2020, 2, 2), "10-K/A"), _filing(a + "3.json", D(2020, 2, 2), "10-Q"),
+         _filing(a + "4.json", D(2020, 2, 3), 10), _filing("2020.QTR1/x.json", D(2020, 2, 3)), _filing(a + "5.json", D(2018, 2, 1))],
+        [_filing(a + "6.json", D(2020, 3, 1), "10-K/A"), _filing(a + "7.json", D(2020, 3, 1), "10-K/A", "2019-09-30"), _filing(a + "8.json", D(2020, 3, 1), "10-K/a")],
+        [_filing(b + "9.json", D(2020, 4, 1)), _filing(a + "1 (1).json", D(2020, 4, 1)), _filing(a + "10.json", D(2020, 4, 2), "10-Q/A")],
+        [_filing(b + "11.json", D(2022, 4, 1))],
+    ]
+    landing, out, checkpoint = (f"{scratch_dir}/{name}" for name in ("landing", "out", "checkpoint"))
+    for wave in waves:
+        _land(spark, wave, landing)
+        LS.stream_amendments(spark, landing, out, checkpoint, state_partitions=2)
+    LS.stream_amendments(spark, landing, out, checkpoint, state_partitions=2)
+    rows = sorted((r.amendment, r.original, r.filer, r.paired_at) for r in spark.read.parquet(out).collect())
+    assert rows == sorted([
+        (a + "6.json", a + "1.json", "0000000001", D(2020, 3, 1)), (a + "6.json", a + "1 (1).json", "0000000001", D(2020, 4, 1)),
+        (b + "2.json", b + "9.json", "0000000002", D(2020, 4, 1)), (a + "10.json", a + "3.json", "0000000001", D(2020, 4, 2)),
+    ])
