@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .tokens import Words, chunks, lines_of, span_hash_of_bytes, words_of
+from .tokens import Words, chunks, lines_of, mix, span_hash_of_bytes, words_of
 
 #: Largest share of word characters inside n-grams that came before, by words of the n-gram.
 MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -30,7 +30,7 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 def _copies(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For entries in text order: whether the same text has an equal one before, and any other at all."""
-    key = (doc.astype(np.uint64) << np.uint64(43)) | (hashes >> np.uint64(21))
+    key = hashes ^ mix(doc.astype(np.uint64) + np.uint64(1))  # whole hashes, told apart by text
     order = np.argsort(key, kind="stable")
     same = key[order][1:] == key[order][:-1]
     later, any_copy = np.zeros(len(key), bool), np.zeros(len(key), bool)

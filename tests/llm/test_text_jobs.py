@@ -197,6 +197,12 @@ def test_repetition(docs, texts, nothing):
     assert repetition.repetition_rules(nothing).count() == 0
 
 
+def test_copies_are_told_by_whole_hashes():
+    hashes = np.array([5, 5 + 2**20, 5, 5, 7], np.uint64) + np.uint64(2**60)
+    later, any_copy = repetition._copies(np.array([0, 0, 0, 1, 1]), hashes)
+    assert later.tolist() == [False, False, True, False, False] and any_copy.tolist() == [True, False, True, False, False]
+
+
 def test_decontamination(spark, docs, texts, nothing):
     items = [("a", " ".join(words_of(texts[16])[20:50])), ("b", "KEbadal, one!"), ("c", "ONE"), ("d", None), ("e", "..."), ("f", " ".join(words_of(texts[16])[30:45]))]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
