@@ -3,13 +3,15 @@
 A page is cut into flat text blocks.  A decision tree tells the article's blocks from
 menus, adverts and other furniture by their words and link density, those of the blocks
 before and after, and by the kind of element around them.  The tree is trained on the
-small table of labelled blocks below.
+small table of labelled blocks below.  An element whose name sounds like furniture but
+that frames the page's text isn't taken for any.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -49,41 +51,65 @@ LABELLED_BLOCKS = (
 
 #: Elements whose content isn't text of the page.
 _SKIPPED = "script|style|title|template|noscript|svg|iframe|object|select|textarea|button"
-_MARKUP = re.compile(rf"(<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\2\s*>|\Z)|</?[a-z][^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z))", re.I | re.S)
+#: The rest of a tag; quoted values can hold a ``>``.
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
+_MARKUP = re.compile(
+    rf"(<!--.*?(?:-->|\Z)|<({_SKIPPED})\b{_ATTRIBUTES}>.*?(?:</\2\s*>|\Z)|</?[a-z]{_ATTRIBUTES}(?:>|\Z)|<[!?][^>]*(?:>|\Z))", re.I | re.S
+)
 _TAG = re.compile(r"<(/?)([a-z][a-z0-9-]*)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements within a line of text; all others begin a new block.
 _INLINE = frozenset("a abbr b bdi bdo br cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog".split())
-#: Words in an element's class, id or role that mark furniture.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead menu "
-    "modal nav navbar navigation newsletter notice notices popup promo promotion related replies share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+#: Names of page parts that an element's class, id or role has alone, or first or last in a compound such as ``site-footer``.
+_PARTS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu modal nav navbar "
+    "navigation newsletter popup promo sidebar sponsor sponsored toolbar widget".split()
 )
+#: Names that mark furniture only alone, as they also name what an article is about.
+_ALONE = frozenset("consent notice notices promotion related replies share sharing social subscribe".split())
+#: Compounds that begin so tell what an element has or lacks, not what it is.
+_STATES = frozenset("has no with without hide show is not".split())
+
+
+def _sounds_like_furniture(tag: str) -> bool:
+    for value in _NAMES.findall(tag):
+        for name in value.strip("\"'").lower().split():
+            parts = [part for part in re.split(r"[^a-z]+", name) if part]
+            if parts and (len(parts) == 1 and parts[0] in _ALONE or parts[0] not in _STATES and not _PARTS.isdisjoint((parts[0], parts[-1]))):
+                return True
+    return False
+
+
+@dataclass
+class _Marked:
+    """An element that sounds like furniture, and what it holds: words outside links, and whether a main heading."""
 
+    form: bool
+    words: int = 0
+    heading: bool = False
 
-def _opened(tag: str, name: str, article: bool, furniture: bool) -> tuple[bool, bool]:
-    """Whether the content of an element is in an article and in furniture."""
-    if name in ("html", "body", "main"):
-        return article or name == "main", furniture
-    names = {word for value in _NAMES.findall(tag) for word in re.split(r"[^a-z]+", value.lower())}
-    furniture = furniture or name in _FURNITURE or name == "header" and not article or not names.isdisjoint(_FURNITURE_NAMES)
-    return article or name == "article", furniture
+    def frames(self, page_words: int) -> bool:
+        """Whether it holds most of the page's words and its heading; an article's form needs none."""
+        return 2 * self.words > page_words and (self.heading or self.form)
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     """Blocks of a page in order: text, words, link density, in an article, in furniture."""
-    blocks, parts, linked = [], [], 0
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    blocks, parts, linked, page_words = [], [], 0, 0
+    # Open elements: name, whether in an article, and the marked elements around and including it.
+    stack: list[tuple[str, bool, tuple[_Marked, ...]]] = [("", False, ())]
 
     def close_block() -> None:
-        nonlocal parts, linked
+        nonlocal parts, linked, page_words
         words = " ".join(unescape("".join(parts)).split())
         if words:
             n = words.count(" ") + 1
             blocks.append((words, n, min(1.0, linked / n), *stack[-1][1:]))
+            page_words += max(0, n - linked)
+            for element in stack[-1][2]:
+                element.words += max(0, n - linked)
         parts, linked = [], 0
 
     pieces = _MARKUP.split(html)
@@ -111,9 +137,15 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
                     inside -= 1
                     if stack[inside][0] == "p":
                         del stack[inside:]
-            stack.append((name, *_opened(markup, name, *stack[-1][1:])))
+            _, article, marked = stack[-1]
+            if name == "h1":
+                for element in marked:
+                    element.heading = True
+            if name not in ("html", "body", "main") and (name in _FURNITURE or name == "header" and not article or _sounds_like_furniture(markup)):
+                marked = (*marked, _Marked(name == "form"))
+            stack.append((name, article or name in ("main", "article"), marked))
     close_block()
-    return blocks
+    return [(*block, not all(element.frames(page_words) for element in marked)) for *block, marked in blocks]
 
 
 def train_tree(spark: SparkSession) -> tuple:

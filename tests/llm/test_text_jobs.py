@@ -333,3 +333,19 @@ def test_main_text(spark):
     assert found[2].text == found[3].text == found[4].text == "" and found[5].n_chars == len(found[5].text) == 16 * 9 - 1
     tree = main_text.train_tree(spark)
     assert all(main_text._kept(tree, row[:8]) == bool(row[8]) for row in main_text.LABELLED_BLOCKS)
+
+
+def test_articles_inside_elements_that_sound_like_furniture(spark):
+    """Made-up pages: the names and the form around each article must not hide it, but those around adverts and comments must count."""
+    tree = main_text.train_tree(spark)
+    text = "The council met on Monday and agreed to mend the bridge. " * 3
+    article, wanted = f"<h1>Bridge</h1><p title='a > b'>{text}</p><p>{text}</p>", "\n\n".join(["Bridge", text.strip(), text.strip()])
+    around = [
+        "<div class='content-sidebar-wrap'>{}</div>", "<form id='aspnetForm'>{}</form>", "<div class='market-share report'>{}</div>",
+        "<article class='post has-comments'>{}</article>", '<div class="layout sidebar"><article>{}</article></div>',
+    ]
+    extra = "<nav><a href=/>Home</a></nav><div class='site-footer'><p>" + "Printed on paper from our own woods. " * 3 + "</p></div>"
+    comments = "<section class='comment-list'><h2>Comments</h2><p>" + "I cross this bridge every day on my way. " * 20 + "</p></section>"
+    for frame in around:
+        assert main_text.main_text(frame.format(article) + extra, tree) == wanted, frame
+    assert main_text.main_text(f"<article>{article}</article>{comments}", tree) == wanted
