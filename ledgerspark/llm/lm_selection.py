@@ -1,155 +1,153 @@
 """Cross-entropy difference: is a text more like a target than like the corpus?
 
 Two bigram models, one of the target documents and one of all documents, share a
-vocabulary and are smoothed alike.  A document's score is the mean difference of their
-losses per word; the lower it is, the more the text resembles the target.
+vocabulary, all words of the corpus, and are smoothed alike.  A document's score is the mean
+difference of their losses per word; the lower it is, the more the text resembles the target.
 
-The vocabulary holds the frequent words of the corpus, all others being one unknown
-word.  Bigrams are counted in hashed counters.  Both tables have a fixed size, so models
-fit into every task however large the corpus is, while all its words are counted.
+Words and bigrams are counted exactly, so the models grow with the corpus.  No task holds
+a whole model.  Documents are dealt into parts of some megabytes; each part lists its distinct
+words and bigrams once, which serves both to count them and to fetch their counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.partitioning import checkpoint_root
 from .tokens import Words, chunks, mix, words_of
 
-#: A word in so many, or more, belongs to the vocabulary, which bounds its size.
-VOCABULARY = 1 << 16
-BIGRAM_COUNTERS = 1 << 18
+#: Text of one part, on average.
+PART_BYTES = 8 << 20
 #: Weight of the single-word model, in occurrences of the word before.
 SMOOTHING = 20.0
-
-
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the words that are at least one in ``size`` of all documents' words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [words_of(offsets, data).hash for _, _, offsets, data in chunks(batch.column(0))]
-            words, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.where(F.col("n") * size >= total).select("word").toArrow()
-    return np.sort(top["word"].to_numpy().view(np.uint64))
-
-
-def _word_ids(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each word and of the word before it: 0 for unknown ones, ``len(known) + 1`` before a text."""
-    ids = np.zeros(len(words.hash), np.int64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
-        ids = np.where(known[at] == words.hash, at + 1, 0)
-    before = np.roll(ids, 1)
-    before[words.first[:-1][np.diff(words.first) > 0]] = len(known) + 1
-    return ids, before
-
-
-def _counter(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-    pair = (before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
-    return (mix(pair) % np.uint64(BIGRAM_COUNTERS)).astype(np.int64)
-
-
-@dataclass
-class Bigrams:
-    """Counts of one model: ``single`` by word, ``before`` by preceding word, ``pair`` by hashed bigram."""
-
-    single: np.ndarray
-    before: np.ndarray
-    pair: np.ndarray
-
-    def loss(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it."""
-        alone = (self.single[ids] + 1) / (self.single.sum() + len(self.single))
-        # Other bigrams share the counter; their mean is taken off.
-        pair = np.clip(self.pair[_counter(ids, before)] - self.pair.mean(), 0, np.minimum(self.before[before], self.single[ids]))
-        return -np.log((pair + SMOOTHING * alone) / (self.before[before] + SMOOTHING))
-
-
-def _fold() -> Column:
-    """Half of the documents that a row belongs to, 0 or 1."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("fold")
-
-
-def train(docs: DataFrame, target: DataFrame, known: np.ndarray) -> list[tuple[Bigrams, Bigrams]]:
-    """Models of the target and of all documents, trained on either half of the documents.
-
-    The corpus counts are scaled to the target's number of words, so that smoothing weighs
-    the same in both.
-    """
-    slots = len(known) + 2
-    width = 2 * slots + BIGRAM_COUNTERS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, 2, width), np.int64)
-        for batch in batches:
-            fold, chosen = batch.column("fold").to_numpy(), batch.column("chosen").is_valid().to_numpy(zero_copy_only=False)
-            for row, end, offsets, data in chunks(batch.column("text")):
-                words = words_of(offsets, data)
-                ids, before = _word_ids(words, known)
-                cells = np.stack([ids, slots + before, 2 * slots + _counter(ids, before)])
-                for half in (0, 1):
-                    inside = (fold[row:end] == half)[words.doc]
-                    seen[half, 1] += np.bincount(cells[:, inside].ravel(), minlength=width)
-                    inside &= chosen[row:end][words.doc]
-                    seen[half, 0] += np.bincount(cells[:, inside].ravel(), minlength=width)
-        seen = seen.ravel()
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used])], ["cell", "n"])
-
-    chosen = target.select("doc_id").distinct().withColumn("chosen", F.lit(True)).hint("merge")  # the target may grow with the corpus
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", "chosen", _fold())
-    table = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(4 * width, np.float32)
-    seen[table["cell"].to_numpy()] = table["n"].to_numpy()
-    models = []
-    for wanted, everything in seen.reshape(2, 2, width):
-        everything *= wanted[:slots].sum() / max(1.0, everything[:slots].sum())
-        models.append((Bigrams(*np.split(wanted, (slots, 2 * slots))), Bigrams(*np.split(everything, (slots, 2 * slots)))))
-    return models
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+#: Occurrences in each half of the documents: in all of them and in target documents.
+COUNTS = ("all_0", "target_0", "all_1", "target_1")
+_COUNTED = pa.schema([("key", pa.int64()), ("single", pa.bool_()), *((c, pa.int64()) for c in COUNTS)])
+
+
+def bigrams_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the one before it, and whether a text begins with the word."""
+    begins = np.zeros(len(words.hash), bool)
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    return mix(np.roll(words.hash, 1) * np.uint64(0x9E3779B97F4A7C15) + words.hash), begins
+
+
+def count_part(docs: pa.Table, target: pa.Table) -> pa.Table:
+    """Distinct words and bigrams of some documents with their ``COUNTS``; ``single`` marks words."""
+    halves = docs["half"].to_numpy()
+    chosen = pc.is_in(docs["doc_id"], value_set=target["doc_id"].combine_chunks(), skip_nulls=True).to_numpy(zero_copy_only=False)
+    group, found = 2 * halves + chosen, ([], [])
+    for row, end, offsets, data in chunks(docs["text"].combine_chunks()):
+        words = words_of(offsets, data)
+        pairs, begins = bigrams_of(words)
+        of = group[row:end][words.doc]
+        found[0].append((pairs[~begins], of[~begins]))
+        found[1].append((words.hash, of))
+    tables = []
+    for single, parts in enumerate(found):
+        if not parts:
+            continue
+        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        seen = np.bincount(4 * at + np.concatenate([g for _, g in parts]), minlength=4 * len(keys)).reshape(-1, 4)
+        seen[:, ::2] += seen[:, 1::2]
+        tables.append(pa.table([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), bool(single))), *map(pa.array, seen.T)], ["key", "single", *COUNTS]))
+    return pa.concat_tables(tables) if tables else _COUNTED.empty_table()
+
+
+class Model:
+    """What one part of the documents needs of the models: sorted keys and their counts."""
+
+    def __init__(self, counts: pa.Table, totals: dict[str, int], vocabulary: int) -> None:
+        self.totals, self.vocabulary = totals, vocabulary
+        self.tables = []
+        for single in (False, True):
+            rows = counts.filter(pc.equal(counts["single"], single))
+            keys = rows["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            # A last row of zeros stands for all keys that aren't there.
+            self.tables.append((keys[order], {c: np.append(rows[c].to_numpy()[order], 0) for c in COUNTS}))
+
+    def _places(self, keys: np.ndarray, single: bool) -> np.ndarray:
+        known = self.tables[single][0]
+        if not len(known):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, at, len(known))
+
+    def losses(self, words: Words, half: np.ndarray) -> np.ndarray:
+        """Negative log probability of each word under the target's and the corpus' model of the given half.
+
+        Counts of the corpus are scaled to the target's number of words, so that smoothing weighs
+        the same in both.
+        """
+        pairs, begins = bigrams_of(words)
+        word, pair = self._places(words.hash, True), self._places(pairs, False)
+        out = np.zeros((2, len(word)))
+        for of in (0, 1):
+            there = half == of
+            size = self.totals[f"target_{of}"]
+            for row, name in zip(out, (f"target_{of}", f"all_{of}"), strict=True):
+                scale = size / max(1, self.totals[name])
+                single = self.tables[True][1][name][word] * scale
+                alone = (single + 1) / (size + self.vocabulary)
+                before, both = np.roll(single, 1), self.tables[False][1][name][pair] * scale
+                before[begins] = both[begins] = 0
+                row[there] = -np.log((both + SMOOTHING * alone) / (before + SMOOTHING))[there]
+        return out
+
+
+def _part(parts: int) -> Column:
+    """Part of a document.  Rows without a ``doc_id`` can't be in the target and are dealt by their text."""
+    text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return F.pmod(F.xxhash64("doc_id", text), F.lit(parts)).alias("part")
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Losses of every text under a model of the target documents and under one of all.
 
-    ``target`` lists the ``doc_id`` of the documents to resemble.  Returns ``doc_id``,
-    ``n_words``, ``target_loss`` and ``corpus_loss`` (means per word) and ``score``, the first
-    minus the second.  Either half of the documents is scored by models of the other half,
-    so a target document gains nothing from having been counted itself.  Texts without
-    words have null losses.  Without target documents, scores are defined but say nothing.
+    ``target`` lists the ``doc_id`` of the documents to resemble; repeated ones count once.  Returns
+    ``doc_id``, ``n_words``, ``target_loss`` and ``corpus_loss`` (means per word) and ``score``, the first
+    minus the second, for each row of ``docs``, also for repeated ones.  Either half of the documents is
+    scored by models of the other half, so a target document gains nothing from having been counted
+    itself.  Texts without words have null losses.  Without target documents, scores are
+    defined but say nothing.
     """
     checkpoint_root(docs.sparkSession)
-    known = vocabulary(docs)
-    models = train(docs, target, known)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folds = batch.column("fold").to_numpy()
-            for row, end, offsets, data in chunks(batch.column("text")):
-                words = words_of(offsets, data)
-                ids, before = _word_ids(words, known)
-                n, losses = np.diff(words.first), np.zeros((2, len(ids)))
-                for half in (0, 1):
-                    inside = (folds[row:end] == half)[words.doc]
-                    for loss, model in zip(losses, models[1 - half], strict=True):
-                        loss[inside] = model.loss(ids[inside], before[inside])
-                with np.errstate(invalid="ignore"):
-                    wanted, everything = (np.bincount(words.doc, loss, end - row) / n for loss in losses)
-                columns = [pa.array(x, from_pandas=True) for x in (wanted, everything, wanted - everything)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row), pa.array(n), *columns], ["doc_id", "n_words", "target_loss", "corpus_loss", "score"]
-                )
-
-    shape = f"doc_id {kind}, n_words long, target_loss double, corpus_loss double, score double"
-    return docs.select("doc_id", "text", _fold()).mapInArrow(score, shape)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // part_bytes
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int").alias("half")
+    dealt = docs.select("doc_id", "text", half, _part(parts)).groupBy("part")
+    wanted = target.where("doc_id is not null").select("doc_id", F.lit("").alias("text")).distinct().select("doc_id", _part(parts)).groupBy("part")
+
+    def count(part: tuple, texts: pa.Table, chosen: pa.Table) -> pa.Table:
+        counted = count_part(texts, chosen)
+        return counted.append_column("part", pa.repeat(part[0], len(counted)))
+
+    listed = dealt.cogroup(wanted).applyInArrow(count, "key long, single boolean, " + "".join(f"{c} long, " for c in COUNTS) + "part long").checkpoint()
+    words = listed.where("single")
+    totals = {c: n or 0 for c, n in words.agg(*[F.sum(c).alias(c) for c in COUNTS]).first().asDict().items()}
+    vocabulary = max(1, words.select("key").distinct().count())
+
+    # A text needs counts from the other half only, so what occurs in one half alone isn't needed.
+    everywhere = Window.partitionBy("single", "key")
+    counts = listed.select("part", "single", "key", *[F.sum(c).over(everywhere).alias(c) for c in COUNTS]).where("all_0 > 0 and all_1 > 0")
+    shape = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, corpus_loss double, score double"
+
+    def score(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        model, other = Model(counted, totals, vocabulary), 1 - texts["half"].to_numpy()
+        n_words, means = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
+        for row, end, offsets, data in chunks(texts["text"].combine_chunks()):
+            found = words_of(offsets, data)
+            n = np.diff(found.first)
+            with np.errstate(invalid="ignore"):
+                means.append(np.stack([np.bincount(found.doc, loss, end - row) / n for loss in model.losses(found, other[row:end][found.doc])]))
+            n_words.append(n)
+        wanted_loss, everything = np.concatenate(means, axis=1)
+        losses = [pa.array(x, from_pandas=True) for x in (wanted_loss, everything, wanted_loss - everything)]
+        return pa.table([texts["doc_id"], pa.array(np.concatenate(n_words)), *losses], ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
+
+    return dealt.cogroup(counts.groupBy("part")).applyInArrow(score, shape)

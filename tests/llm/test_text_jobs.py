@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -320,6 +321,40 @@ def test_selection_prefers_texts_like_the_target(spark, docs, nothing):
     assert lm_selection.cross_entropy_difference(nothing, nothing).count() == 0
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 23, 2000])
+def test_losses_against_plain_models(spark, part_bytes):
+    """Every word of these made-up texts is rare; some rows lack a ``doc_id`` or repeat one."""
+    rng = random.Random(5)
+    rows = [(k, " ".join(f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(rng.choice([0, 1, 40, 90])))) for k in range(120)]
+    rows += [(3, rows[3][1]), (None, "w1 w2 w3"), (None, None), (130, "w1 w1\nw1")]
+    corpus, target = spark.createDataFrame(rows, "doc_id long, text string"), {k for k in range(0, 120, 3)}
+    half = {r.doc_id: r.half for r in corpus.selectExpr("doc_id", "pmod(xxhash64(doc_id, 'half'), 2) as half").collect()}
+    single, pairs = Counter(), Counter()
+    for k, text in rows:
+        words = words_of(text)
+        for model in ["all"] + ["target"] * (k in target):
+            single.update((model, half[k], w) for w in words)
+            pairs.update((model, half[k], *pair) for pair in zip(words, words[1:]))
+    sizes = Counter()
+    for (model, of, _), n in single.items():
+        sizes[model, of] += n
+    vocabulary = len({w for _, _, w in single})
+
+    def loss(k, words, model):
+        of, total = 1 - half[k], 0
+        scale = sizes["target", of] / sizes[model, of]
+        for before, word in zip([None, *words], words):
+            alone = (single[model, of, word] * scale + 1) / (sizes["target", of] + vocabulary)
+            total -= math.log((pairs[model, of, before, word] * scale + 20 * alone) / (single[model, of, before] * scale + 20))
+        return total / len(words)
+
+    ids = spark.createDataFrame([(k,) for k in [*target, 0, None]], "doc_id long")
+    found = lm_selection.cross_entropy_difference(corpus, ids, part_bytes).collect()
+    expected = [(k, len(w), *((round(loss(k, w, m), 9) for m in ("target", "all")) if w else (None, None))) for k, w in ((k, words_of(t)) for k, t in rows)]
+    got = [(r.doc_id, r.n_words, *(None if x is None else round(x, 9) for x in (r.target_loss, r.corpus_loss))) for r in found]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_main_text(spark):
     menu = "<nav><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></nav>"
     story = "<h1>A &amp; B</h1><p>One   <b>bold</b>\n word<p>Short.<div class='share'><a href=x>Share</a></div><p>" + "long text " * 20
