@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.partitioning import checkpoint_root
+from ..plans.partitioning import scratch_path
 from .tokens import Words, chunks, mix, words_of
 
 #: Text of one part, on average.
@@ -116,7 +116,6 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, part_bytes: int
     itself.  Texts without words have null losses.  Without target documents, scores are
     defined but say nothing.
     """
-    checkpoint_root(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int").alias("half")
@@ -127,7 +126,10 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, part_bytes: int
         counted = count_part(texts, chosen)
         return counted.append_column("part", pa.repeat(part[0], len(counted)))
 
-    listed = dealt.cogroup(wanted).applyInArrow(count, "key long, single boolean, " + "".join(f"{c} long, " for c in COUNTS) + "part long").checkpoint()
+    # Written as a table, since its columns of small counts take hardly any room there.
+    path = scratch_path(docs.sparkSession, "words-and-bigrams")
+    dealt.cogroup(wanted).applyInArrow(count, "key long, single boolean, " + "".join(f"{c} long, " for c in COUNTS) + "part long").write.parquet(path)
+    listed = docs.sparkSession.read.parquet(path)
     words = listed.where("single")
     totals = {c: n or 0 for c, n in words.agg(*[F.sum(c).alias(c) for c in COUNTS]).first().asDict().items()}
     vocabulary = max(1, words.select("key").distinct().count())
