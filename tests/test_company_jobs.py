@@ -22,6 +22,7 @@ from .conftest import tables
 CASES = [
     ("fact_versions", COJ.fact_versions, COJ.FACT_VERSIONS_SQL),
     ("concept_bundles", COJ.concept_bundles, COJ.CONCEPT_BUNDLES_SQL),
+    ("download_changes", COJ.download_changes, COJ.DOWNLOAD_CHANGES_SQL),
     ("facts_as_of", COJ.facts_as_of, COJ.FACTS_AS_OF_SQL),
     ("trailing_year_amounts", COJ.trailing_year_amounts, COJ.TRAILING_YEAR_AMOUNTS_SQL),
     ("concept_units_by_filer", COJ.concept_units_by_filer, COJ.CONCEPT_UNITS_BY_FILER_SQL),
