@@ -322,15 +322,13 @@ def value_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- validation and models ----------------------------------------------------
 
-def validate_filings(spark: SparkSession, tables_dir: str, clean: str | None = None,
-                     quarantine: str | None = None) -> DataFrame:
-    """Check every file, write the clean and quarantine tables, and return both read back."""
-    from ..operators.validation import validate_files, write_validation
-
-    clean = clean or scratch_path(spark, "clean-filings")
-    quarantine = quarantine or scratch_path(spark, "quarantine")
-    write_validation(validate_files(archive_entries(spark, tables_dir)), clean, quarantine)
-    return spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
+def validate_filings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Check every file, write the clean and quarantine tables into the new folder ``out``, and return the report."""
+    from ..operators.validation import read_report, validate_files, write_validation
+
+    out = out or scratch_path(spark, "validated-filings")
+    write_validation(validate_files(archive_entries(spark, tables_dir)), out)
+    return read_report(spark, out)
 
 
 VALIDATE_FILINGS_SQL = r"""WITH f AS (
