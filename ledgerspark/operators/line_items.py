@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.partitioning import checkpoint_root
+from ..plans.partitioning import checkpoint_root, scratch_path
 
 
 def concept_frequency(items: DataFrame) -> DataFrame:
@@ -192,10 +192,13 @@ def value_anomaly_scores(numeric: DataFrame, min_history: int = 3) -> DataFrame:
     Periods are combined by their distance from the history's first mean, which
     keeps the variance of large amounts exact enough.
     """
-    checkpoint_root(numeric.sparkSession)
-    rows = numeric.where(
+    # Stored before they are filtered: a filter on the symbol would be pushed below the parse and
+    # parse each document twice.  The history reads only some of the stored columns.
+    stored = scratch_path(numeric.sparkSession, "amounts")
+    numeric.select("symbol", "concept", "year", "quarter", "location", "statement", "amount").write.parquet(stored)
+    rows = numeric.sparkSession.read.parquet(stored).where(
         F.col("symbol").isNotNull() & F.col("concept").isNotNull() & F.col("amount").isNotNull()
-    ).select("symbol", "concept", "year", "quarter", "location", "statement", "amount").checkpoint()
+    )
     x = F.col("amount").cast("double")
     per_period = rows.groupBy("symbol", "concept", "year", "quarter").agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("var"),

@@ -517,6 +517,21 @@ def test_a_constant_history_gives_no_anomaly_score(spark):
     assert last.history == 4 and last.hist_std == 0 and last.score is None
 
 
+def test_anomaly_scores_compute_each_row_once(spark):
+    from ledgerspark.operators.line_items import value_anomaly_scores
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(symbol):
+        seen.add(1)
+        return symbol
+
+    rows = amounts(spark, [(2018 + i // 4, i % 4 + 1, str(i)) for i in range(12)])
+    rows = rows.withColumn("symbol", F.udf(counted, "string")("symbol"))
+    assert value_anomaly_scores(rows).count() == 12
+    assert seen.value == 12
+
+
 def test_anomaly_scores_of_large_amounts_are_exact(spark):
     import statistics
 
