@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.partitioning import checkpoint_root
+
 LOOKUPS = ("symbol", "concept")
 
 
@@ -29,19 +31,28 @@ def write_clustered_items(items: DataFrame, path: str, files: int = 64) -> None:
     placed.select(*items.columns).write.mode("overwrite").parquet(path)
 
 
+def items_per_file(stored: DataFrame, column: str) -> DataFrame:
+    """How many items (``n``) each ``file`` of the table has of each ``value`` of ``column``."""
+    present = stored.where(F.col(column).isNotNull())
+    return present.groupBy(F.input_file_name().alias("file"), F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def files_to_open(spark: SparkSession, path: str) -> DataFrame:
     """How many ``items`` each ticker and each concept has in the stored table, and how many ``files`` its lookup opens.
 
     A lookup opens the files whose least and greatest value enclose the wanted one.
     """
     stored = spark.read.parquet(path)
-    ends = [end(column).alias(f"{name}_{column}") for column in LOOKUPS for name, end in (("least", F.min), ("greatest", F.max))]
-    # One row for each file of the table.
-    ranges = stored.withColumn("file", F.input_file_name()).groupBy("file").agg(*ends).collect()
+    checkpoint_root(spark)
     found = None
     for column in LOOKUPS:
-        values = stored.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("items"))
-        spans = [(r[f"least_{column}"], r[f"greatest_{column}"]) for r in ranges if r[f"least_{column}"] is not None]
+        # Spark sorts rows to find the least and greatest text, so it gets each file's values counted, not all items.
+        # The checkpoint keeps it from leaving out the count.
+        counted = items_per_file(stored, column).checkpoint()
+        values = counted.groupBy("value").agg(F.sum("n").alias("items"))
+        ends = counted.groupBy("file").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+        # One row for each file of the table.
+        spans = [(r.least, r.greatest) for r in ends.collect()]
         files = F.lit(0).cast("long")
         if spans:
             table = F.array(*[F.struct(F.lit(least).alias("least"), F.lit(greatest).alias("greatest")) for least, greatest in spans])

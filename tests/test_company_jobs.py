@@ -12,6 +12,7 @@ import pytest
 from ledgerspark.operators.refresh import refresh_line_items
 from ledgerspark.operators.statements import flatten_statements
 from ledgerspark.plans import company_jobs as COJ
+from ledgerspark.sources.clustered_items import files_to_open, items_per_file, write_clustered_items
 from ledgerspark.plans.statement_jobs import FLATTEN_STATEMENTS_SQL
 from ledgerspark.plans.tables import archive_entries
 from ledgerspark.sources import versions as V
@@ -76,3 +77,15 @@ def test_lookups_in_clustered_items_open_few_files(spark, scale, scratch_dir):
     for by in ("symbol", "concept"):
         opened = [r.files for r in rows if r.by == by]
         assert sum(opened) / len(opened) <= 64 / 3
+
+
+def test_values_of_a_clustered_file_are_counted_without_sorting_its_items(spark, scratch_dir):
+    rows = [("a.json", "AAA", "bs", "Cash", None, None, "1"), ("b.json", "BBB", "bs", "Cash", None, None, "2"),
+            ("c.json", None, "bs", None, None, None, "3")]
+    items = spark.createDataFrame(rows, "location string, symbol string, statement string, concept string, label string, unit string, value string")
+    write_clustered_items(items, f"{scratch_dir}/items", files=1)
+    counted = items_per_file(spark.read.parquet(f"{scratch_dir}/items"), "concept")
+    assert [(r.value, r.n) for r in counted.collect()] == [("Cash", 2)]
+    assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()
+    found = files_to_open(spark, f"{scratch_dir}/items").collect()
+    assert sorted(map(tuple, found)) == [("concept", "Cash", 2, 1), ("symbol", "AAA", 1, 1), ("symbol", "BBB", 1, 1)]
