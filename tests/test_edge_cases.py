@@ -617,6 +617,22 @@ def test_an_unpacked_archive_reads_as_its_entries(spark, scratch_dir):
     assert all(abs(r.modified.timestamp() - pathlib.Path(scratch_dir, "in", r.path).stat().st_mtime) < 1 for r in rows)
 
 
+def test_a_folder_of_many_small_files_is_read_in_few_tasks(spark, scratch_dir):
+    import pathlib
+
+    from ledgerspark.sources.archive_folder import load_archive_folder
+
+    folder = pathlib.Path(scratch_dir, "in", "2020.QTR1")
+    folder.mkdir(parents=True)
+    names = {f"{i}.json" for i in range(1400)} | {".hidden", "_SUCCESS"}
+    for name in names:
+        (folder / name).write_text("" if name in ("7.json", "_SUCCESS") else "made-up text")
+    loaded = load_archive_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert {r.path for r in loaded.collect()} == {"2020.QTR1"} | {f"2020.QTR1/{name}" for name in names}
+    assert loaded.count() == 1403
+    assert len(loaded.inputFiles()) < 20
+
+
 @pytest.mark.parametrize("layout,stored", [("periods", {"periods"}), ("consolidated", {"catalog"}), ("both", {"periods", "catalog"})])
 def test_a_catalog_is_stored_in_the_chosen_layout(spark, dirty, scratch_dir, layout, stored):
     import os
