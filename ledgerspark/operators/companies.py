facts_as_of: join a company's filing days as one list

Symptom: Over 3.1 million amounts the job shuffled 558 MB, of 0.04 GB read.
Evidence: Amounts were shuffled to number their filing days, again to order them in time, and once more after they were repeated for each day.
Fix: Each concept of a company gets the list of filing days, and one shuffle serves the latest amount of a day, the order in time and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1551 -> 1427 s, shuffle 6.52 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 76 -> 76 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7524 -> 6970 s, shuffle 36.99 -> 23.05 GB, spill 3.85 -> 5.10 GB, read 2.35 -> 2.35 GB, longest task 167 -> 146 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 1 GB of input CPU 1460 -> 1373 s, shuffle 6.52 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 64 -> 68 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -141,25 +141,28 @@ def facts_as_of(numeric: DataFrame) -> DataFrame:
     company had filed by then has the amount of the latest period, in its latest version.  ``carried`` tells that
     the day's filings don't hold it.
 
-    A company's filing days are numbered, so an amount is repeated for just the days until the next
-    one is filed, and no day is compared with amounts of others.
+    An amount is repeated for just the days until the next one is filed.  A company's filing days are one list, joined to
+    its amounts concept by concept: amounts are shuffled before they are repeated, and no task gets a whole company.
     """
     checkpoint_root(numeric.sparkSession)
-    series, latest = ["filer", "statement", "concept"], F.struct("end_date", "valid_from", "amount")
+    series = ["filer", "statement", "concept"]
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("valid_from") / 86_400).cast("int"))
-    filed = filed_amounts(numeric).withColumn("day", utc_day)
-    per_day = filed.groupBy(*series, "day").agg(F.max(latest).alias("latest")).checkpoint()
-    by_day = Window.partitionBy("filer").orderBy("day")
-    days = per_day.select("filer", "day").distinct().select("filer", "day", F.row_number().over(by_day).alias("number")).checkpoint()
-    last = days.groupBy("filer").agg(F.max("number").alias("last"))
-    in_time = Window.partitionBy(*series).orderBy("number")
-    known = per_day.join(days, ["filer", "day"]).join(last, "filer").select(
-        *series, "number", F.max("latest").over(in_time).alias("known"), (F.lead("number", 1).over(in_time) - 1).alias("until"), "last", "latest"
+    filed = filed_amounts(numeric).select(
+        *series, utc_day.alias("since"), F.struct("end_date", "valid_from", "amount").alias("latest")
+    ).checkpoint()
+    days = filed.select("filer", "since").distinct().groupBy("filer").agg(F.sort_array(F.collect_list("since")).alias("days"))
+    series_days = filed.select(*series).distinct().join(days, "filer")
+    in_time = Window.partitionBy(*series).orderBy("since")
+    # Dealt out once for the latest amount of each day, the order in time and the join.
+    known = filed.repartition(*series).groupBy(*series, "since").agg(F.max("latest").alias("latest")).select(
+        *series, "since", F.lead("since").over(in_time).alias("next"), F.max("latest").over(in_time).alias("known"), "latest"
     )
-    spread = known.select(
-        *series, "known.end_date", "known.amount", F.col("number").alias("since"), (F.col("latest.end_date") < F.col("known.end_date")).alias("older"),
-        F.explode(F.sequence("number", F.coalesce("until", "last"))).alias("number"),
+    first = F.array_position("days", F.col("since"))
+    end = F.coalesce(F.array_position("days", F.col("next")), F.size("days") + 1)
+    spread = known.join(series_days, series).select(
+        *series, "known.end_date", "known.amount", "since", (F.col("latest.end_date") < F.col("known.end_date")).alias("older"),
+        F.explode(F.slice("days", first.cast("int"), (end - first).cast("int"))).alias("day"),
     )
-    return spread.join(days, ["filer", "number"]).select(
-        "filer", "day", "statement", "concept", "end_date", "amount", (F.col("older") | (F.col("number") > F.col("since"))).alias("carried")
+    return spread.select(
+        "filer", "day", "statement", "concept", "end_date", "amount", (F.col("older") | (F.col("day") > F.col("since"))).alias("carried")
     )

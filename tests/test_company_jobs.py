@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import bisect
+import datetime
 import glob
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerspark.operators.companies import facts_as_of
 from ledgerspark.operators.refresh import refresh_line_items
 from ledgerspark.operators.statements import flatten_statements
 from ledgerspark.plans import company_jobs as COJ
@@ -89,3 +91,23 @@ def test_values_of_a_clustered_file_are_counted_without_sorting_its_items(spark,
     assert "Sort" not in counted._jdf.queryExecution().executedPlan().toString()
     found = files_to_open(spark, f"{scratch_dir}/items").collect()
     assert sorted(map(tuple, found)) == [("concept", "Cash", 2, 1), ("symbol", "AAA", 1, 1), ("symbol", "BBB", 1, 1)]
+
+
+def test_facts_as_of_odd_rows(spark):
+    one, two = "p/0000000001-a.json", "p/0000000002-b.json"
+    rows = [
+        (one, "2020-03-31", "bs", "Cash", 5, "2020-05-01 10:00:00"), (one, "2020-03-31", "bs", "Cash", 5, "2020-05-01 10:00:00"),
+        (one, "2020-03-31", "bs", "Cash", 7, "2020-05-01 10:00:00"), (one, "2020-06-30", "bs", "Debt", 1, "2020-08-01 23:59:59"),
+        (one, "2019-12-31", "bs", "Cash", 9, "2020-09-01 00:00:00"), (two, "2020-03-31", "bs", "Cash", 2, "2020-06-01 00:00:00"),
+        ("p/unnamed.json", "2020-03-31", "bs", "Cash", 3, "2020-05-02 10:00:00"), (None, "2020-03-31", "bs", "Cash", 3, "2020-05-02 10:00:00"),
+        (one, None, "bs", "Cash", 3, "2020-05-03 10:00:00"), (one, "2020-03-31", "bs", None, 3, "2020-05-04 10:00:00"),
+        (one, "2020-03-31", "bs", "Cash", None, "2020-05-05 10:00:00"), (one, "2020-03-31", "bs", "Cash", 3, "yesterday"),
+    ]
+    numeric = spark.createDataFrame(rows, "location string, end_date string, statement string, concept string, amount int, filed string")
+    found = facts_as_of(numeric.selectExpr("* except (end_date, amount)", "date(end_date) as end_date", "cast(amount as decimal(38,6)) as amount"))
+    day = datetime.date
+    assert sorted((r.filer[-1], r.day, r.concept, r.end_date, int(r.amount), r.carried) for r in found.collect()) == [
+        ("1", day(2020, 5, 1), "Cash", day(2020, 3, 31), 7, False), ("1", day(2020, 8, 1), "Cash", day(2020, 3, 31), 7, True),
+        ("1", day(2020, 8, 1), "Debt", day(2020, 6, 30), 1, False), ("1", day(2020, 9, 1), "Cash", day(2020, 3, 31), 7, True),
+        ("1", day(2020, 9, 1), "Debt", day(2020, 6, 30), 1, True), ("2", day(2020, 6, 1), "Cash", day(2020, 3, 31), 2, False),
+    ]

@@ -6,6 +6,7 @@ from __future__ import annotations
 from ledgerspark.operators import catalog as C
 from ledgerspark.operators import statements as ST
 from ledgerspark.plans import catalog_jobs as CJ
+from ledgerspark.plans import company_jobs as COJ
 from ledgerspark.plans import statement_jobs as SJ
 from ledgerspark.plans.tables import archive_entries
 from ledgerspark.sources import catalog_store as S
@@ -69,3 +70,8 @@ def test_periods_are_chosen_before_documents_are_parsed(spark):
     text = CJ.select_periods(spark, tables("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     parse, choice = text.index("from_json"), text.index("LeftSemi")
     assert parse < choice  # plans list an operator above its input
+
+
+def test_known_amounts_are_repeated_after_their_last_shuffle(spark):
+    p = plan(COJ.facts_as_of(spark, tables("sf0.01")))
+    assert "Exchange" not in p[: p.index("Generate")]  # plans list an operator above its input
