concept_units_by_filer: sort items once for all steps

Symptom: Tasks spill to disk when memory is short, since several steps of one task each hold and sort its items.
Evidence: Sets of units were collected on both sides of a shuffle, then shuffled and sorted again by time and collected once more. Spark sorts rows to collect sets for more than 128 groups.
Fix: Items are dealt out by company and concept and sorted once; units per period, switches and the summary are windows over that order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1144 -> 996 s, shuffle 2.16 -> 1.63 GB, spill 0.07 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 5617 -> 4813 s, shuffle 14.66 -> 8.58 GB, spill 2.12 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 96 -> 102 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1191 -> 884 s, shuffle 2.16 -> 1.63 GB, spill 0.07 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 53 -> 51 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -117,17 +117,27 @@ def concept_units_by_filer(items: DataFrame) -> DataFrame:
     ``items`` carries the folder's ``year`` and ``quarter``.  Letter case and spaces around
     a unit don't count.  A switch is a period whose units differ from those of the last
     earlier period with the concept.
+
+    All steps follow one order of the items, so a task sorts its items once and holds one concept's periods besides.
     """
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     unit = F.translate(F.trim("unit"), letters, letters.lower())
     used = items.select(filer_of().alias("filer"), "concept", "year", "quarter", unit.alias("unit")).dropna()
-    per_period = used.groupBy("filer", "concept", "year", "quarter").agg(F.sort_array(F.collect_set("unit")).alias("units"))
-    before = F.lag("units").over(Window.partitionBy("filer", "concept").orderBy("year", "quarter"))
-    switched = F.when(F.col("before") != F.col("units"), F.struct("year", "quarter"))
-    per_concept = per_period.withColumn("before", before).groupBy("filer", "concept").agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("units")))).alias("units"),
-        F.count(switched).alias("switches"), F.max(switched).alias("last"),
-    )
+    in_period = Window.partitionBy("filer", "concept", "year", "quarter").orderBy("unit")
+    in_time = Window.partitionBy("filer", "concept").orderBy("year", "quarter")
+    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
+    per_period = used.repartition("filer", "concept").select(
+        "filer", "concept", "year", "quarter", F.row_number().over(in_period).alias("number"),
+        F.sort_array(F.collect_set("unit").over(in_period.rowsBetween(*everything))).alias("units"),
+    ).where("number = 1")
+    before = F.lag("units").over(in_time)
+    switches = per_period.withColumn("switched", F.when(before != F.col("units"), F.struct("year", "quarter")))
+    whole = in_time.rowsBetween(*everything)
+    per_concept = switches.select(
+        "filer", "concept", F.sort_array(F.array_distinct(F.flatten(F.collect_set("units").over(whole)))).alias("units"),
+        F.count("switched").over(whole).alias("switches"), F.max("switched").over(whole).alias("last"),
+        F.lead("year").over(in_time).alias("later"),
+    ).where("later is null")
     return per_concept.select(
         "filer", "concept", "units", "switches",
         F.col("last.year").alias("switch_year"), F.col("last.quarter").alias("switch_quarter"),

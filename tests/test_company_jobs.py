@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerspark.operators.companies import facts_as_of
+from ledgerspark.operators.companies import concept_units_by_filer, facts_as_of
 from ledgerspark.operators.refresh import refresh_line_items
 from ledgerspark.operators.statements import flatten_statements
 from ledgerspark.plans import company_jobs as COJ
@@ -111,3 +111,22 @@ def test_facts_as_of_odd_rows(spark):
         ("1", day(2020, 8, 1), "Debt", day(2020, 6, 30), 1, False), ("1", day(2020, 9, 1), "Cash", day(2020, 3, 31), 7, True),
         ("1", day(2020, 9, 1), "Debt", day(2020, 6, 30), 1, True), ("2", day(2020, 6, 1), "Cash", day(2020, 3, 31), 2, False),
     ]
+
+
+def test_units_by_filer_odd_rows(spark):
+    a, b = "p/0000000001-a.json", "p/0000000002-b.json"
+    rows = [
+        (a, "Cash", 2019, 4, "USD"), (a, "Cash", 2019, 4, " usd "), (a, "Cash", 2019, 4, "USD"), (a, "Cash", 2020, 1, "shares"),
+        (a, "Cash", 2020, 1, "usd"), (a, "Cash", 2020, 3, "Usd"), (a, "Cash", 2020, 4, None), (a, "cash", 2020, 1, ""),
+        (a, None, 2020, 1, "usd"), (a, "Debt", None, None, "usd"), (b, "Cash", 2020, 1, "eur"), (b, "Cash", 2020, 2, "eur"),
+        ("p/unnamed.json", "Cash", 2020, 1, "usd"), (None, "Cash", 2020, 1, "usd"),
+    ]
+    items = spark.createDataFrame(rows, "location string, concept string, year int, quarter int, unit string")
+    found = concept_units_by_filer(items)
+    assert sorted((r[0][-1], *r[1:]) for r in found.collect()) == [
+        ("1", "Cash", ["shares", "usd"], 2, 2020, 3), ("1", "cash", [""], 0, None, None), ("2", "Cash", ["eur"], 0, None, None),
+    ]
+    assert concept_units_by_filer(items.limit(0)).isEmpty()
+    # One order serves all steps: an aggregation of unit lists would sort its rows once more in each task.
+    steps = concept_units_by_filer(items)._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Sort [") == 1 and "Aggregate" not in steps
